@@ -19,9 +19,14 @@ from noctua.schema import (
     BRONZE_COLUMNS, DISPATCH, GOLD_NAMES, SILVER_NAMES, URGENT, WAIT)
 
 
-def cast_bronze(landing: DataFrame, strict: bool = False) -> DataFrame:
-    """Type the 42 landing text columns by name (one projection, no inference)."""
-    return landing.select(*[typed(name, kind, strict) for name, kind in BRONZE_COLUMNS])
+def cast_bronze(landing: DataFrame, strict: bool = False,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type the 42 landing text columns by name (one projection, no inference).
+
+    ``keep`` names extra columns passed through unchanged, such as a row's
+    position in a stream.
+    """
+    return landing.select(*[typed(name, kind, strict) for name, kind in BRONZE_COLUMNS], *keep)
 
 
 def quality_filter(bronze: DataFrame) -> DataFrame:
@@ -56,8 +61,12 @@ def resolution_minutes() -> Column:
     return (seconds - F.pmod(seconds, F.lit(60))) / 60
 
 
-def build_silver(bronze: DataFrame, cfg: NocConfig = DEFAULT) -> DataFrame:
-    """Clean bronze tickets into the 35 silver columns; repeats are kept."""
+def build_silver(bronze: DataFrame, cfg: NocConfig = DEFAULT,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean bronze tickets into the 35 silver columns; repeats are kept.
+
+    ``keep`` names extra columns passed through unchanged.
+    """
     derived = {
         "elementos_afectados": affected_elements(),
         "impacto": F.initcap("impacto"),
@@ -66,7 +75,7 @@ def build_silver(bronze: DataFrame, cfg: NocConfig = DEFAULT) -> DataFrame:
         "tiempo_resolucion_min": resolution_minutes().cast("int"),
     }
     return quality_filter(bronze).select(
-        *[derived[c].alias(c) if c in derived else F.col(c) for c in SILVER_NAMES])
+        *[derived[c].alias(c) if c in derived else F.col(c) for c in SILVER_NAMES], *keep)
 
 
 def recommend_action(min_nodes: int = 2) -> Column:

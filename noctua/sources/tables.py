@@ -84,3 +84,11 @@ def read_layer(spark: SparkSession, layer: str, cfg: NocConfig = DEFAULT) -> Dat
 
 def table_comment(spark: SparkSession, name: str) -> str | None:
     return spark.catalog.getTable(name).description
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
