@@ -1,10 +1,17 @@
-"""Positions within ordered groups without funnelling a group into one task.
+"""Positions and running totals within ordered groups, without funnelling a
+group into one task.
 
 ``row_number() OVER (PARTITION BY g ORDER BY k)`` sorts each group inside a
 single task, so one group holding a third of all rows becomes one huge task.
 Here rows are range-partitioned on the full (group, order) key instead: a hot
-group is spread over many partitions, each partition numbers its own rows, and
-a small table of per-partition counts turns the local numbers into positions.
+group is spread over many partitions, each partition computes its own running
+totals, and a small table of per-partition totals (one row per partition and
+group) supplies the offset of every partition.
+
+The range bounds come from sampling the input, so two evaluations of the same
+plan may split it differently. The numbered rows are therefore checkpointed
+(to the session's ``spark.checkpoint.dir``) before they are read twice: once
+for the per-partition totals and once for the final join.
 """
 
 from __future__ import annotations
@@ -12,31 +19,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from noctua.sources.tables import checkpoint_root
 
-def ordered_positions(df: DataFrame, group_cols: list[str], order: list[Column],
-                      name: str = "posicion", num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its group under
-    ``order``. Rows tied on the whole key get consecutive positions in an
-    arbitrary order among themselves.
+
+def running_total(df: DataFrame, group_cols: list[str], order: list[Column], value: Column,
+                  name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same group up
+    to and including this one under ``order``. Rows tied on the whole key are
+    summed in an arbitrary order among themselves.
 
     ``order`` holds sort expressions (``F.asc(...)``, ``F.desc_nulls_last(...)``).
     """
     group_keys = [F.asc_nulls_first(c) for c in group_cols]
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group_keys, *order).withColumn(
-        "_pid", F.spark_partition_id())
-    local_w = Window.partitionBy("_pid", *group_cols).orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local_w))
+    ranged = df.repartitionByRange(n, *group_keys, *order).select(
+        "*", F.spark_partition_id().alias("_pid"), value.cast("long").alias("_val"))
+    local_w = Window.partitionBy("_pid", *group_cols).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    checkpoint_root(spark)
+    local = ranged.withColumn("_local", F.sum("_val").over(local_w)).checkpoint(eager=True)
     keys = [f"_g{i}" for i in range(len(group_cols))]
-    counts = (numbered.groupBy(F.col("_pid").alias("_opid"),
-                               *[F.col(c).alias(k) for c, k in zip(group_cols, keys)])
-              .agg(F.count(F.lit(1)).alias("_cnt")))
+    totals = (local.groupBy(F.col("_pid").alias("_opid"),
+                            *[F.col(c).alias(k) for c, k in zip(group_cols, keys)])
+              .agg(F.sum("_val").alias("_sum")))
     before = Window.partitionBy(*keys).orderBy("_opid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.withColumn("_offset", F.sum("_cnt").over(before) - F.col("_cnt"))
+    offsets = totals.withColumn("_offset", F.sum("_sum").over(before) - F.col("_sum"))
     cond = [F.col("_pid") == F.col("_opid")] + [
         F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group_cols, keys)]
-    joined = numbered.join(offsets, cond)
+    joined = local.join(offsets, cond)
     return joined.select(
         *df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name))
+
+
+def ordered_positions(df: DataFrame, group_cols: list[str], order: list[Column],
+                      name: str = "posicion", num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group under
+    ``order``; rows tied on the whole key get consecutive positions in an
+    arbitrary order among themselves."""
+    return running_total(df, group_cols, order, F.lit(1), name, num_partitions)
+
+
+def asof_count(targets: DataFrame, candidates: DataFrame, keys: list[str], target_time: str,
+               candidate_time: str, name: str) -> DataFrame:
+    """Add ``name`` to ``targets``: how many candidates share the keys (NULL
+    matching NULL) and have a time strictly before the target's time.
+
+    Targets and candidates are merged into one ordered stream per key, targets
+    sorting before candidates at equal times, and a distributed running count
+    of candidates is read off at each target.
+    """
+    tagged_targets = targets.select(
+        *[F.col(k) for k in keys], F.col(target_time).alias("_t"), F.lit(0).alias("_is_cand"),
+        F.struct(*[F.col(c) for c in targets.columns]).alias("_row"))
+    tagged_cands = candidates.select(
+        *[F.col(k) for k in keys], F.col(candidate_time).alias("_t"), F.lit(1).alias("_is_cand"),
+        F.lit(None).cast(tagged_targets.schema["_row"].dataType).alias("_row"))
+    merged = tagged_targets.unionByName(tagged_cands)
+    counted = running_total(merged, keys, [F.asc("_t"), F.asc("_is_cand")], F.col("_is_cand"),
+                            name)
+    return counted.filter(F.col("_is_cand") == 0).select("_row.*", name)

@@ -202,3 +202,20 @@ LEFT JOIN c ON c.columna = e.columna AND c.bin = g.bin
 
 PREVIEW_LAYER_SQL = GOLD_CTE + "SELECT * FROM gold ORDER BY " + ", ".join(
     f"{c} NULLS FIRST" for c in GOLD_NAMES) + " LIMIT 20"
+
+PRIOR_SOLUTIONS_SQL = GOLD_CTE + """, t AS (
+  SELECT DISTINCT ticket, cable_padre, hora_caida FROM silver WHERE cable_padre IS NOT NULL
+), c AS (
+  SELECT DISTINCT cable_padre, ticket AS previo_ticket, hora_restablecimiento AS previo_cierre,
+    solucion_aplicada AS previo_solucion
+  FROM silver WHERE cable_padre IS NOT NULL AND hora_restablecimiento IS NOT NULL
+), ranked AS (
+  SELECT t.ticket, t.hora_caida, c.previo_ticket, c.previo_solucion, c.previo_cierre,
+    row_number() OVER (PARTITION BY t.ticket, t.cable_padre, t.hora_caida
+      ORDER BY c.previo_cierre DESC, c.previo_ticket NULLS FIRST, c.previo_solucion NULLS FIRST) AS rango
+  FROM t JOIN c ON c.cable_padre = t.cable_padre AND c.previo_ticket <> t.ticket
+    AND c.previo_cierre < t.hora_caida
+)
+SELECT ticket, hora_caida, previo_ticket, previo_solucion, previo_cierre, CAST(rango AS INTEGER) AS rango
+FROM ranked WHERE rango <= 3
+"""

@@ -85,3 +85,10 @@ def preview_layer(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
     """The first ``n`` gold rows in ticket order (all columns break ties)."""
     gold = gold_tickets(spark, root, cfg)
     return gold.orderBy(*[gold[c].asc_nulls_first() for c in gold.columns]).limit(n)
+
+
+def prior_solutions(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
+                    k: int = 3) -> DataFrame:
+    """The latest k earlier fixes in each ticket's sector before its outage."""
+    from noctua.operators.history import prior_solutions as latest_fixes
+    return latest_fixes(silver_tickets(spark, root, cfg), k)

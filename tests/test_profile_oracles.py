@@ -37,3 +37,8 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_profile_matches_reference_sql(spark, mid_root, name, job, sql, ordered):
     assert_same_rows(job(spark, mid_root), sql, mid_root, ordered=ordered)
+
+
+def test_prior_solutions_matches_brute_force(spark, mid_root):
+    assert_same_rows(profiling.prior_solutions(spark, mid_root), profile_sql.PRIOR_SOLUTIONS_SQL,
+                     mid_root)
