@@ -26,8 +26,10 @@ def read_ticket_landing(spark: SparkSession, root: str) -> DataFrame:
 def _csv_options() -> dict:
     # Quotes are doubled inside quoted fields and values may span lines, as
     # spreadsheet exports write them.
+    # Surrounding spaces are data ('Gpon ' is not 'GPON'), so they are kept.
     return {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-            "encoding": "UTF-8", "mode": "PERMISSIVE"}
+            "encoding": "UTF-8", "mode": "PERMISSIVE",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
