@@ -22,9 +22,13 @@ _TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?$")
 
 
+# ASCII white space trimmed around typed values.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def _trimmed(text: Column) -> Column:
     """Text without surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def parse_text(text: Column) -> Column:

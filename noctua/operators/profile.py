@@ -266,36 +266,64 @@ def rule_confidence(df: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both values exist.
 
-    One aggregation pass computes the co-moments of each unordered pair with
-    Spark's stable online estimators; a constant column or fewer than two
-    complete rows give NULL instead of a division by zero.
+    Pairwise-complete moments in two cheap passes instead of hundreds of
+    moment estimators in one aggregate:
+
+    1. the global mean of each variable (one row, bound as literals) centres
+       the values, which keeps the sums of products numerically stable;
+    2. rows are grouped by which variables they have (a bit mask); per mask,
+       plain sums of centred values and of their pairwise products.
+
+    The mask table is tiny (one row per missingness pattern), so folding it
+    into per-pair sums costs nothing. A constant variable or fewer than two
+    complete rows give NULL.
     """
     cols = cols or CORRELATION_COLUMNS
     values = {c: _present(c) for c in cols}
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = values[a].isNotNull() & values[b].isNotNull()
-            xa, xb = F.when(both, values[a]), F.when(both, values[b])
-            if a == b:
-                r = F.when(F.stddev_samp(xa) > 0, F.lit(1.0))
-            else:
-                r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
-                r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-            aggs.append(r.alias(f"{i}:{cols.index(b)}"))
-    wide = df.agg(*aggs)
-    long = wide.unpivot([], wide.columns, "_pair", "r")
-    idx = F.split("_pair", ":")
+    means = df.agg(*[F.avg(values[c]).alias(c) for c in cols]).first()
+    centred = {c: values[c] - F.lit(means[c] if means[c] is not None else 0.0) for c in cols}
+    mask = reduce(lambda a, b: a + b,
+                  [F.when(values[c].isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+                   for i, c in enumerate(cols)])
+    sums = [F.count(F.lit(1)).alias("n")]
+    sums += [F.sum(F.coalesce(centred[c], F.lit(0.0))).alias(f"s{i}") for i, c in enumerate(cols)]
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    sums += [F.sum(F.coalesce(centred[cols[i]] * centred[cols[j]], F.lit(0.0))).alias(f"p{i}_{j}")
+             for i, j in pairs]
+    by_mask = df.groupBy(mask.alias("mask")).agg(*sums)
+
+    def has(i: int) -> Column:
+        return F.col("mask").bitwiseAND(1 << i) != 0
+
+    folded = by_mask.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                 F.when(has(i) & has(j), F.col("n")).otherwise(0).alias("n"),
+                 F.when(has(i) & has(j), F.col(f"s{i}")).otherwise(0.0).alias("sa"),
+                 F.when(has(i) & has(j), F.col(f"s{j}")).otherwise(0.0).alias("sb"),
+                 F.when(has(i) & has(j), F.col(f"p{i}_{i}")).otherwise(0.0).alias("saa"),
+                 F.when(has(i) & has(j), F.col(f"p{j}_{j}")).otherwise(0.0).alias("sbb"),
+                 F.when(has(i) & has(j), F.col(f"p{i}_{j}")).otherwise(0.0).alias("sab"))
+        for i, j in pairs])).alias("m")).select("m.*")
+    moments = folded.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in
+                                             ("n", "sa", "sb", "saa", "sbb", "sab")])
+    n = F.col("n").cast("double")
+    var_a = F.col("saa") - F.col("sa") * F.col("sa") / n
+    var_b = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    # Variances at rounding-noise level mean the variable is constant.
+    tiny_a = var_a <= F.lit(1e-12) * (F.col("saa") + F.lit(1e-300))
+    tiny_b = var_b <= F.lit(1e-12) * (F.col("sbb") + F.lit(1e-300))
+    r = F.when((F.col("n") < 2) | tiny_a | tiny_b, F.lit(None).cast("double")).otherwise(
+        F.least(F.greatest(cov / F.sqrt(var_a * var_b), F.lit(-1.0)), F.lit(1.0)))
+    r = F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    one_way = moments.select("i", "j", r.alias("r"))
+    other_way = one_way.filter(F.col("i") != F.col("j")).select(
+        F.col("j").alias("i"), F.col("i").alias("j"), "r")
     names = F.array(*[F.lit(c) for c in cols])
-    ia, ib = idx[0].cast("int"), idx[1].cast("int")
-    one_way = long.select(ia.alias("_ia"), ib.alias("_ib"), "r")
-    other_way = one_way.filter(F.col("_ia") != F.col("_ib")).select(
-        F.col("_ib").alias("_ia"), F.col("_ia").alias("_ib"), "r")
     return (one_way.unionByName(other_way)
-            .select(F.element_at(names, F.col("_ia") + 1).alias("a"),
-                    F.element_at(names, F.col("_ib") + 1).alias("b"), "r",
-                    "_ia", "_ib")
-            .orderBy("_ia", "_ib").drop("_ia", "_ib"))
+            .select(F.element_at(names, F.col("i") + 1).alias("a"),
+                    F.element_at(names, F.col("j") + 1).alias("b"), "r", "i", "j")
+            .orderBy("i", "j").drop("i", "j"))
 
 
 def element_history(silver: DataFrame) -> DataFrame:

@@ -17,10 +17,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Give a scan at least one split per core.
+
+    A large landing area is read as thousands of file splits and is left
+    alone; an export that arrives as a single file (one Parquet row group)
+    would otherwise be typed and cleaned by one task while the other cores
+    wait, so it is spread round-robin over the cores first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_ticket_landing(spark: SparkSession, root: str) -> DataFrame:
     """The landing export held as a Parquet table of 42 text columns."""
     landing = read_table(spark, root, "ticket_landing")
-    return landing.select(*[F.col(c).cast("string") for c in LANDING_NAMES])
+    return spread_input(landing.select(*[F.col(c).cast("string") for c in LANDING_NAMES]))
 
 
 def _csv_options() -> dict:
