@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noctua.functions.rounding import round_ratio
+from noctua.sources.tables import materialize
 from noctua.schema import ACTIONS, FLAG_FEATURES, PROFILE_NUMERIC, URGENT, WAIT
 
 HISTOGRAM_COLUMNS = [
@@ -138,8 +139,8 @@ def histogram(df: DataFrame, cols: list[str] | None = None, bins: int = 30) -> D
     columns, so it is broadcast explicitly.
     """
     cols = cols or HISTOGRAM_COLUMNS
-    values = _long_numeric(df, cols).filter(F.col("valor").isNotNull()
-                                            & ~F.isnan("valor"))
+    values = materialize(_long_numeric(df, cols).filter(F.col("valor").isNotNull()
+                                                        & ~F.isnan("valor")))
     edges = (values.groupBy("columna")
              .agg(F.min("valor").alias("_lo"), F.max("valor").alias("_hi"))
              .select("columna",
@@ -225,9 +226,9 @@ def boxplot_stats(df: DataFrame, cols: tuple[str, ...] = ("clientes_afectados",
     tasks; the fences (one row per group and column) are broadcast back for
     the whisker pass.
     """
-    long = (df.select(by, *[F.col(c).cast("double").alias(c) for c in cols])
-            .unpivot([by], list(cols), "columna", "valor")
-            .filter(F.col("valor").isNotNull()))
+    long = materialize(df.select(by, *[F.col(c).cast("double").alias(c) for c in cols])
+                       .unpivot([by], list(cols), "columna", "valor")
+                       .filter(F.col("valor").isNotNull()))
     quart = (long.groupBy(by, "columna")
              .agg(F.percentile("valor", [0.25, 0.5, 0.75]).alias("_q"))
              .select(by, "columna", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("mediana"),
@@ -263,49 +264,58 @@ def rule_confidence(df: DataFrame) -> DataFrame:
         .alias("p_espera_dada_regla"))
 
 
-def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Pearson r for every ordered pair, over rows where both values exist.
+_MOMENT_SCHEMA = ("i int, j int, n long, sa double, sb double, saa double, sbb double, "
+                  "sab double")
+
+
+def _pair_moments(width: int, shifts: list[float]):
+    """Per Arrow batch: pairwise-complete sums of shifted values, as long rows.
+
+    With P the presence matrix and X the shifted values (0 where missing),
+    n = P'P, sum of a over rows where b is present = X'P, sums of squares =
+    (X*X)'P and cross products = X'X; four small matrix products per batch.
+    """
+    import numpy as np
+    import pandas as pd
+
+    ii, jj = np.meshgrid(np.arange(width), np.arange(width), indexing="ij")
+    shift = np.asarray(shifts, dtype="float64")
+
+    def run(batches):
+        for pdf in batches:
+            values = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            present = ~np.isnan(values)
+            x = np.where(present, values - shift, 0.0)
+            p = present.astype("float64")
+            n = p.T @ p
+            sa = x.T @ p
+            saa = (x * x).T @ p
+            sab = x.T @ x
+            yield pd.DataFrame({
+                "i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"),
+                "n": n.ravel().astype("int64"), "sa": sa.ravel(), "sb": sa.T.ravel(),
+                "saa": saa.ravel(), "sbb": saa.T.ravel(), "sab": sab.ravel()})
+    return run
 
-    Pairwise-complete moments in two cheap passes instead of hundreds of
-    moment estimators in one aggregate:
 
-    1. the global mean of each variable (one row, bound as literals) centres
-       the values, which keeps the sums of products numerically stable;
-    2. rows are grouped by which variables they have (a bit mask); per mask,
-       plain sums of centred values and of their pairwise products.
+def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Pearson r for every ordered pair, over rows where both values exist.
 
-    The mask table is tiny (one row per missingness pattern), so folding it
-    into per-pair sums costs nothing. A constant variable or fewer than two
-    complete rows give NULL.
+    The numeric projection is written once (it is read twice). A first pass
+    takes each variable's mean, used as a shift that keeps the sums of
+    products numerically stable; a second pass computes, per Arrow batch, the
+    pairwise-complete sums of every pair with a few small matrix products in
+    numpy, and Spark adds the batches up per pair. A constant variable or
+    fewer than two complete rows give NULL.
     """
     cols = cols or CORRELATION_COLUMNS
-    values = {c: _present(c) for c in cols}
-    means = df.agg(*[F.avg(values[c]).alias(c) for c in cols]).first()
-    centred = {c: values[c] - F.lit(means[c] if means[c] is not None else 0.0) for c in cols}
-    mask = reduce(lambda a, b: a + b,
-                  [F.when(values[c].isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
-                   for i, c in enumerate(cols)])
-    sums = [F.count(F.lit(1)).alias("n")]
-    sums += [F.sum(F.coalesce(centred[c], F.lit(0.0))).alias(f"s{i}") for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    sums += [F.sum(F.coalesce(centred[cols[i]] * centred[cols[j]], F.lit(0.0))).alias(f"p{i}_{j}")
-             for i, j in pairs]
-    by_mask = df.groupBy(mask.alias("mask")).agg(*sums)
-
-    def has(i: int) -> Column:
-        return F.col("mask").bitwiseAND(1 << i) != 0
-
-    folded = by_mask.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                 F.when(has(i) & has(j), F.col("n")).otherwise(0).alias("n"),
-                 F.when(has(i) & has(j), F.col(f"s{i}")).otherwise(0.0).alias("sa"),
-                 F.when(has(i) & has(j), F.col(f"s{j}")).otherwise(0.0).alias("sb"),
-                 F.when(has(i) & has(j), F.col(f"p{i}_{i}")).otherwise(0.0).alias("saa"),
-                 F.when(has(i) & has(j), F.col(f"p{j}_{j}")).otherwise(0.0).alias("sbb"),
-                 F.when(has(i) & has(j), F.col(f"p{i}_{j}")).otherwise(0.0).alias("sab"))
-        for i, j in pairs])).alias("m")).select("m.*")
-    moments = folded.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in
-                                             ("n", "sa", "sb", "saa", "sbb", "sab")])
+    names = [f"v{i}" for i in range(len(cols))]
+    narrow = materialize(df.select(*[_present(c).alias(v) for c, v in zip(cols, names)]))
+    means = narrow.agg(*[F.avg(v).alias(v) for v in names]).first()
+    shifts = [means[v] if means[v] is not None else 0.0 for v in names]
+    partial = narrow.mapInPandas(_pair_moments(len(cols), shifts), _MOMENT_SCHEMA)
+    moments = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in
+                                              ("n", "sa", "sb", "saa", "sbb", "sab")])
     n = F.col("n").cast("double")
     var_a = F.col("saa") - F.col("sa") * F.col("sa") / n
     var_b = F.col("sbb") - F.col("sb") * F.col("sb") / n
@@ -316,13 +326,10 @@ def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFram
     r = F.when((F.col("n") < 2) | tiny_a | tiny_b, F.lit(None).cast("double")).otherwise(
         F.least(F.greatest(cov / F.sqrt(var_a * var_b), F.lit(-1.0)), F.lit(1.0)))
     r = F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
-    one_way = moments.select("i", "j", r.alias("r"))
-    other_way = one_way.filter(F.col("i") != F.col("j")).select(
-        F.col("j").alias("i"), F.col("i").alias("j"), "r")
-    names = F.array(*[F.lit(c) for c in cols])
-    return (one_way.unionByName(other_way)
-            .select(F.element_at(names, F.col("i") + 1).alias("a"),
-                    F.element_at(names, F.col("j") + 1).alias("b"), "r", "i", "j")
+    labels = F.array(*[F.lit(c) for c in cols])
+    return (moments.select(F.element_at(labels, F.col("i") + 1).alias("a"),
+                           F.element_at(labels, F.col("j") + 1).alias("b"), r.alias("r"),
+                           "i", "j")
             .orderBy("i", "j").drop("i", "j"))
 
 

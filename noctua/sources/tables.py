@@ -92,3 +92,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a (narrow) intermediate result once to the shared checkpoint
+    folder and continue from the written copy.
+
+    Used where an operator reads the same derived rows more than once, so the
+    upstream plan (parsing, cleaning, joins) runs once, and a lost executor
+    re-reads the written copy instead of recomputing the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
