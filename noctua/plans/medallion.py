@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from noctua.config import DEFAULT, NocConfig
 from noctua.operators.medallion import build_gold, build_silver, cast_bronze
+from noctua.plans.queue_view import publish_queue_view
 from noctua.sources.landing import read_ticket_landing
 from noctua.sources.tables import ensure_layers, write_layer
 
@@ -72,8 +73,6 @@ def run_medallion(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> D
     column counts of the tables as written. Every write replaces data and
     schema, so a rerun over the same input leaves identical tables.
     """
-    from noctua.plans.notifications import publish_queue_view
-
     ensure_layers(spark, cfg)
     bronze_name, silver_name, gold_name = (
         cfg.qualified("bronze"), cfg.qualified("silver"), cfg.qualified("gold"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from noctua.config import DEFAULT, NocConfig
 from noctua.operators import notify
-from noctua.plans.medallion import gold_tickets
+from noctua.plans.medallion import build_gold_table, gold_tickets
+from noctua.plans.queue_view import publish_queue_view
 from noctua.schema import AUDIT_NAMES
 from noctua.sources.landing import read_table
 from noctua.sources.tables import append_table, ensure_layers, write_layer
@@ -31,48 +32,6 @@ def _queue_rows(spark: SparkSession, root: str, cfg: NocConfig) -> DataFrame:
     return notify.notification_rows(gold_tickets(spark, root, cfg), cfg.notify_min_customers)
 
 
-def publish_queue_view(spark: SparkSession, cfg: NocConfig = DEFAULT) -> str:
-    """Publish the queue as a view over the stored gold table."""
-    name = cfg.qualified("queue")
-    gold = cfg.qualified("gold")
-    n = cfg.notify_min_customers
-    spark.sql(f"""
-        CREATE OR REPLACE VIEW {name}
-        COMMENT 'Prioritised notification queue. Upstream: {gold}' AS
-        WITH flagged AS (
-          SELECT *, concat('GRP_NOC_', region) AS grupo_whatsapp FROM {gold}
-          WHERE requiere_notificacion
-        ), reasons AS (
-          SELECT *, concat_ws(' | ',
-              CASE WHEN nodo_vip THEN 'NODO_VIP' END,
-              CASE WHEN clientes_afectados > {n}
-                   THEN concat('MAS_{n}_CLIENTES(', CAST(clientes_afectados AS STRING), ')') END,
-              CASE WHEN impacto IN ('Alto', 'Critico') THEN concat('IMPACTO_', upper(impacto)) END,
-              CASE WHEN urgencia IN ('Alta', 'Critica') THEN concat('URGENCIA_', upper(urgencia)) END
-            ) AS motivo_notificacion
-          FROM flagged
-        ), prioritised AS (
-          SELECT *, CASE
-              WHEN accion_recomendada = 'TECNICO_URGENTE' OR impacto = 'Critico'
-                   OR urgencia = 'Critica' THEN 'P1'
-              WHEN impacto = 'Alto' OR urgencia = 'Alta' OR nodo_vip THEN 'P2'
-              ELSE 'P3' END AS prioridad
-          FROM reasons
-        )
-        SELECT ticket, grupo_whatsapp, prioridad, accion_recomendada, region, ciudad,
-               tecnologia, clientes_afectados, impacto, urgencia, nodo_vip,
-               flag_en_bateria, n_fallas_sector, tiempo_resolucion_min,
-               motivo_notificacion,
-               concat('[NOC-', prioridad, '] Ticket: ', ticket, ' | Ciudad: ', ciudad,
-                      ' (', region, ') | Tec: ', tecnologia, ' | Accion: ', accion_recomendada,
-                      ' | Clientes afectados: ', CAST(clientes_afectados AS STRING),
-                      ' | Impacto: ', impacto, ' | Urgencia: ', urgencia,
-                      ' | Motivo: ', motivo_notificacion) AS mensaje
-        FROM prioritised
-    """)
-    return name
-
-
 def load_queue(spark: SparkSession, cfg: NocConfig = DEFAULT) -> DataFrame:
     """Read the published queue view; recompute it from gold when it is missing."""
     name = cfg.qualified("queue")
@@ -84,7 +43,6 @@ def load_queue(spark: SparkSession, cfg: NocConfig = DEFAULT) -> DataFrame:
 def notification_queue(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
     """Build gold from the landing folder, store it, publish the queue view and
     return the queue in priority order."""
-    from noctua.plans.medallion import build_gold_table
     build_gold_table(spark, root, cfg)
     publish_queue_view(spark, cfg)
     return load_queue(spark, cfg).orderBy(*notify.queue_order())

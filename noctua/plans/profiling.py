@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from noctua.config import DEFAULT, NocConfig
-from noctua.operators import profile, reports
+from noctua.operators import history, profile, reports
 from noctua.plans.medallion import bronze_tickets, gold_tickets, silver_tickets
 
 
@@ -90,5 +90,4 @@ def preview_layer(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
 def prior_solutions(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
                     k: int = 3) -> DataFrame:
     """The latest k earlier fixes in each ticket's sector before its outage."""
-    from noctua.operators.history import prior_solutions as latest_fixes
-    return latest_fixes(silver_tickets(spark, root, cfg), k)
+    return history.prior_solutions(silver_tickets(spark, root, cfg), k)

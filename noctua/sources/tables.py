@@ -28,12 +28,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the session names none, a folder under the warehouse is used and
     registered, so lineage cuts and stream checkpoints stay on shared storage.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None)
     if not configured:
         configured = f"{warehouse_dir(spark)}/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

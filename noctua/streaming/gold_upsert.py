@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from noctua.config import DEFAULT, NocConfig
 from noctua.operators.medallion import build_gold, build_silver, cast_bronze
-from noctua.schema import GOLD_NAMES
+from noctua.schema import GOLD_NAMES, LANDING_SCHEMA
 from noctua.sources.tables import path_exists
 from noctua.streaming.source import ORDER_COLUMNS
 
@@ -67,6 +67,5 @@ def read_gold(spark, gold_dir: str) -> DataFrame:
 
 
 def build_gold_schema(spark):
-    from noctua.schema import LANDING_SCHEMA
     empty = spark.createDataFrame([], LANDING_SCHEMA)
     return build_gold(build_silver(cast_bronze(empty))).schema

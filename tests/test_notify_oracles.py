@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from noctua.config import NocConfig
-from noctua.operators import notify_sql
+from noctua.operators import notify, notify_sql
 from noctua.plans import notifications
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -37,7 +37,6 @@ def test_append_send_audit_then_nothing_unsent(spark, small_root):
     assert appended.filter(F.col("status_envio") != "simulado").count() == 0
     audit = spark.table(cfg.qualified("audit"))
     queue = notifications._queue_rows(spark, small_root, cfg)
-    from noctua.operators import notify
     assert notify.unsent_notifications(queue, audit).count() == 0
 
 
