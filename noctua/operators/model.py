@@ -25,6 +25,7 @@ LABEL = "accion_recomendada"
 PRE_CLOSURE_NUMERIC = [
     "elementos_afectados", "cantidad_nodos", "cantidad_arpones", "clientes_afectados",
     "fuente_voltaje", "fuente_amperaje", "nodos_sector_en_bateria", "delta_correlacion_min",
+    "n_previas_sector", "pct_autorres_previo",
 ]
 
 

@@ -219,3 +219,15 @@ PRIOR_SOLUTIONS_SQL = GOLD_CTE + """, t AS (
 SELECT ticket, hora_caida, previo_ticket, previo_solucion, previo_cierre, CAST(rango AS INTEGER) AS rango
 FROM ranked WHERE rango <= 3
 """
+
+PRIOR_SECTOR_HISTORY_SQL = GOLD_CTE + f""", t AS (
+  SELECT row_number() OVER () AS rid, ticket, cable_padre, hora_caida FROM silver
+)
+SELECT t.ticket, t.cable_padre, t.hora_caida,
+  count(h.ticket) AS n_previas_sector,
+  {rr('count(h.ticket) FILTER (WHERE h.restablecio_autonomo)', 'count(h.ticket)', 3)} AS pct_autorres_previo
+FROM t LEFT JOIN silver h
+  ON h.cable_padre IS NOT DISTINCT FROM t.cable_padre
+ AND h.hora_restablecimiento < t.hora_caida
+GROUP BY t.rid, t.ticket, t.cable_padre, t.hora_caida
+"""

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from noctua.config import DEFAULT, NocConfig
 from noctua.operators import model as ml
-from noctua.operators.medallion import build_silver, cast_bronze
-from noctua.plans.medallion import gold_tickets
+from noctua.operators.history import prior_sector_history
+from noctua.operators.medallion import build_silver, cast_bronze, recommend_action
+from noctua.plans.medallion import gold_tickets, silver_tickets
 from noctua.schema import CATEGORICAL_FEATURES, FLAG_FEATURES
 from noctua.sources.landing import read_ticket_landing
-from noctua.sources.tables import append_table, ensure_layers, storage_root
+from noctua.sources.tables import append_table, ensure_layers, materialize, storage_root
 
 _VERSION = re.compile(r"^v(\d+)$")
 
@@ -156,26 +157,56 @@ def model_roundtrip(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) ->
 
 def open_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
     """Bronze tickets still open (no end time yet) that pass the other quality
-    rules, with the silver derivations applied."""
+    rules, with the silver derivations applied (the end time stays NULL)."""
     bronze = cast_bronze(read_ticket_landing(spark, root), cfg.strict_bronze)
-    pending = bronze.filter(F.col("hora_restablecimiento").isNull()).withColumn(
-        "hora_restablecimiento", F.col("hora_caida"))
-    silver = build_silver(pending, cfg)
-    return silver.filter(F.col("hora_caida").isNotNull())
+    pending = bronze.filter(F.col("hora_restablecimiento").isNull() & F.col("hora_caida").isNotNull())
+    # Clean as silver does, with the start standing in for the missing end.
+    cleaned = build_silver(pending.withColumn("hora_restablecimiento", F.col("hora_caida")), cfg)
+    return cleaned.withColumn("hora_restablecimiento", F.lit(None).cast("timestamp")) \
+        .withColumn("tiempo_resolucion_min", F.lit(None).cast("int"))
+
+
+def _pre_closure_rows(rows: DataFrame, history: DataFrame, cfg: NocConfig) -> DataFrame:
+    """Rows with the inputs known when the outage began, including the sector
+    history of tickets closed before it, and the rule's action as label."""
+    with_history = prior_sector_history(rows, history)
+    return with_history.withColumn("accion_recomendada",
+                                   recommend_action(cfg.wait_min_sector_nodes))
+
+
+def fit_open_ticket_model(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
+                          num_trees: int = 300, max_depth: int = 12,
+                          seed: int = 42) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Fit the pre-closure model on closed tickets.
+
+    Returns the model, the held-out metrics row and the silver rows it used.
+    """
+    numeric = ml.PRE_CLOSURE_NUMERIC
+    silver = materialize(silver_tickets(spark, root, cfg))
+    closed = _pre_closure_rows(silver, silver, cfg)
+    split = ml.stratified_split(closed.select("ticket", *numeric, *FLAG_FEATURES,
+                                              *CATEGORICAL_FEATURES, "accion_recomendada"),
+                                seed=seed)
+    train = ml.with_class_weight(split.filter(F.col("conjunto") == "train"))
+    pipeline = ml.action_pipeline(numeric=numeric, num_trees=num_trees, max_depth=max_depth,
+                                  seed=seed)
+    model = pipeline.fit(ml.model_inputs(train, numeric))
+    held_out = ml.predict(model, split.filter(F.col("conjunto") == "test"), numeric=numeric)
+    return model, ml.model_metrics(held_out), silver
 
 
 def score_open_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
                        num_trees: int = 300, max_depth: int = 12, seed: int = 42) -> DataFrame:
     """Recommend an action for open tickets with a model that only sees inputs
-    known before closure (no duration, no outcome-based sector statistics)."""
+    known before closure: no duration and, instead of gold's whole-sector
+    statistics, the sector history of tickets closed before each outage."""
     numeric = ml.PRE_CLOSURE_NUMERIC
-    gold = gold_tickets(spark, root, cfg)
-    model, _ = _fit(gold, num_trees, max_depth, seed, numeric=numeric)
-    pending = open_tickets(spark, root, cfg).select(
-        "ticket", *numeric, *FLAG_FEATURES, *CATEGORICAL_FEATURES,
-        "hora_caida", "cable_padre")
+    model, _, silver = fit_open_ticket_model(spark, root, cfg, num_trees, max_depth, seed)
+    pending = _pre_closure_rows(open_tickets(spark, root, cfg), silver, cfg).select(
+        "ticket", "hora_caida", "cable_padre", *numeric, *FLAG_FEATURES, *CATEGORICAL_FEATURES)
     scored = ml.predict(model, pending, numeric=numeric)
-    return scored.select("ticket", "hora_caida", "cable_padre", "accion_predicha", "probabilidad")
+    return scored.select("ticket", "hora_caida", "cable_padre", "n_previas_sector",
+                         "accion_predicha", "probabilidad")
 
 
 def feature_matrix(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:

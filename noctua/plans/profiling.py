@@ -91,3 +91,11 @@ def prior_solutions(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
                     k: int = 3) -> DataFrame:
     """The latest k earlier fixes in each ticket's sector before its outage."""
     return history.prior_solutions(silver_tickets(spark, root, cfg), k)
+
+
+def prior_sector_history(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Per silver ticket: sector tickets closed before its outage began and
+    their self-recovery share, i.e. the sector history known at that moment."""
+    silver = silver_tickets(spark, root, cfg)
+    rows = silver.select("ticket", "cable_padre", "hora_caida")
+    return history.prior_sector_history(rows, silver)

@@ -81,3 +81,15 @@ def test_load_without_versions_fails(spark, scratch):
     import os
     with pytest.raises(FileNotFoundError):
         model.load_model(spark, os.path.join(scratch, "no-models-here"))
+
+
+def test_open_ticket_model_holds_out_well_and_scores_open_rows(spark, small_root, cfg):
+    _, metrics, _ = model.fit_open_ticket_model(spark, small_root, cfg)
+    m = metrics.first()
+    assert m["recall_despachar"] >= 0.95 and m["f1_macro"] >= 0.9
+    scored = model.score_open_tickets(spark, small_root, cfg)
+    open_rows = model.open_tickets(spark, small_root, cfg)
+    assert scored.count() == open_rows.count() > 0
+    assert scored.filter(~F.col("accion_predicha").isin(
+        "DESPACHAR_CUADRILLA", "ESPERAR_AUTORRESTABLECIMIENTO", "TECNICO_URGENTE")).count() == 0
+    assert scored.filter((F.col("probabilidad") < 0) | (F.col("probabilidad") > 1)).count() == 0

@@ -84,3 +84,21 @@ def test_prior_solutions_with_ties_repeats_and_own_rows(spark):
         ("T4", "07:00", 2, "T3", None),
         ("T4", "07:00", 3, "T6", "fix f"),
     ]
+
+
+def test_prior_sector_history_uses_only_earlier_closures(spark):
+    from noctua.operators.history import prior_sector_history
+    # Made-up tickets: S closes T1 before T3 starts, T2 closes after it starts.
+    rows = [("T1", "S", "2026-01-01 00:00", "2026-01-01 01:00", True),
+            ("T2", "S", "2026-01-01 00:30", "2026-01-01 05:00", False),
+            ("T3", "S", "2026-01-01 02:00", None, None),
+            ("T4", "S", "2026-01-01 06:00", "2026-01-01 07:00", False),
+            ("T5", None, "2026-01-01 06:00", "2026-01-01 07:00", True)]
+    df = spark.createDataFrame(rows, "ticket string, cable_padre string, c string, r string, "
+                                     "restablecio_autonomo boolean").select(
+        "ticket", "cable_padre", F.to_timestamp("c").alias("hora_caida"),
+        F.to_timestamp("r").alias("hora_restablecimiento"), "restablecio_autonomo")
+    got = {r["ticket"]: (r["n_previas_sector"], r["pct_autorres_previo"])
+           for r in prior_sector_history(df, df).collect()}
+    assert got == {"T1": (0, None), "T2": (0, None), "T3": (1, 1.0), "T4": (2, 0.5),
+                   "T5": (0, None)}

@@ -42,3 +42,8 @@ def test_profile_matches_reference_sql(spark, mid_root, name, job, sql, ordered)
 def test_prior_solutions_matches_brute_force(spark, mid_root):
     assert_same_rows(profiling.prior_solutions(spark, mid_root), profile_sql.PRIOR_SOLUTIONS_SQL,
                      mid_root)
+
+
+def test_prior_sector_history_matches_brute_force(spark, mid_root):
+    assert_same_rows(profiling.prior_sector_history(spark, mid_root),
+                     profile_sql.PRIOR_SECTOR_HISTORY_SQL, mid_root)
