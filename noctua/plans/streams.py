@@ -4,7 +4,9 @@ Both jobs read ``ticket_landing`` as a file stream, run to the end of the
 available input (``availableNow``) and return what they maintain. Progress
 lives in a checkpoint under the cluster's ``spark.checkpoint.dir``, keyed by
 the input folder, so running a job again over the same folder resumes from
-its checkpoint and adds nothing twice.
+its checkpoint and adds nothing twice. The checkpoint sits next to the
+outputs it describes (``<output>/_checkpoint``), so the two are always kept or
+moved together.
 """
 
 from __future__ import annotations
@@ -15,15 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noctua.config import DEFAULT, NocConfig
 from noctua.plans.notifications import given_audit
-from noctua.sources.tables import checkpoint_root, storage_root
+from noctua.sources.tables import path_exists, storage_root
 from noctua.streaming import gold_upsert, notifications
 from noctua.streaming.source import landing_stream
 
 
 def _paths(spark: SparkSession, root: str, job: str, cfg: NocConfig) -> tuple[str, str]:
+    """(checkpoint, output folder) of a stream job over one input folder."""
     key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return (f"{checkpoint_root(spark)}/noctua/{job}/{key}",
-            f"{storage_root(spark, cfg)}/streams/{job}/{key}")
+    out = f"{storage_root(spark, cfg)}/streams/{job}/{key}"
+    checkpoint = f"{out}/_checkpoint"
+    if not path_exists(spark, checkpoint) and path_exists(spark, f"{out}/data"):
+        raise RuntimeError(
+            f"{out} holds stream output but no checkpoint; restarting would mix old and new "
+            "batches. Move the output away or restore its checkpoint.")
+    return checkpoint, f"{out}/data"
 
 
 def incremental_notifications(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
