@@ -14,6 +14,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a named table of the data folder.
+
+    Outage times are UTC instants and zone-less text is read as UTC, so the
+    session presents timestamps in UTC as well.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 
 
