@@ -68,8 +68,10 @@ def parse_timestamp(text: Column) -> Column:
     time zone is, and an impossible date such as Feb 30 gives NULL.
     """
     t = _trimmed(text)
+    # A time given to the minute gets ':00' so the zone suffix parses.
+    full = F.when(F.length(t) == 16, F.concat(t, F.lit(":00"))).otherwise(t)
     return F.when(t.rlike(_TIMESTAMP_PATTERN),
-                  F.concat(t, F.lit("Z")).try_cast("timestamp"))
+                  F.concat(full, F.lit("Z")).try_cast("timestamp"))
 
 
 _PARSERS = {
