@@ -47,3 +47,41 @@ def test_prior_solutions_matches_brute_force(spark, mid_root):
 def test_prior_sector_history_matches_brute_force(spark, mid_root):
     assert_same_rows(profiling.prior_sector_history(spark, mid_root),
                      profile_sql.PRIOR_SECTOR_HISTORY_SQL, mid_root)
+
+
+def _rank_ok(values, v, p):
+    """A value v is an acceptable p-quantile of ``values`` within n/1000 + 1 ranks."""
+    n = len(values)
+    e = n / 1000 + 1
+    below = sum(1 for x in values if x < v)
+    at_or_below = sum(1 for x in values if x <= v)
+    return v in values and below <= p * n + e and at_or_below >= p * n - e
+
+
+def test_numeric_summary_quartiles_meet_the_rank_bound(spark, mid_root):
+    import math
+
+    from noctua.plans.medallion import gold_tickets
+    gold = gold_tickets(spark, mid_root)
+    summary = {r["columna"]: r for r in profiling.numeric_summary(spark, mid_root).collect()}
+    for col in ["clientes_afectados", "tiempo_resolucion_min", "fuente_voltaje",
+                "pct_autorrestablecimiento_sector", "n_fallas_sector"]:
+        raw = [r[0] for r in gold.select(col).collect() if r[0] is not None]
+        # NaN ranks above every number.
+        values = [math.inf if isinstance(x, float) and math.isnan(x) else x for x in raw]
+        row = summary[col]
+        assert row["n"] == len(values)
+        for name, p in (("q1", 0.25), ("mediana", 0.5), ("q3", 0.75)):
+            got = row[name]
+            got = math.inf if isinstance(got, float) and math.isnan(got) else got
+            assert _rank_ok(values, got, p), (col, name, got)
+
+
+def test_resolution_median_meets_the_rank_bound(spark, mid_root):
+    from noctua.plans import dashboard
+    from noctua.plans.medallion import gold_tickets
+    gold = gold_tickets(spark, mid_root)
+    for r in dashboard.resolution_by_action(spark, mid_root).collect():
+        values = [x[0] for x in gold.filter(gold.accion_recomendada == r["accion_recomendada"])
+                  .select("tiempo_resolucion_min").collect() if x[0] is not None]
+        assert _rank_ok(values, r["tiempo_mediana_min"], 0.5)
