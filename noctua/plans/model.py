@@ -49,9 +49,20 @@ def saved_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, root: str) -> int:
-    """Store ``model`` as the next version under ``root``; returns the version."""
-    version = (max(saved_versions(spark, root)) if saved_versions(spark, root) else 0) + 1
-    model.write().save(f"{root}/v{version}")
+    """Store ``model`` as the next version under ``root``; returns the version.
+
+    The model is written under a staging name and renamed to ``v<N>`` only
+    when complete, so a job lost halfway never leaves a half-written version
+    for :func:`load_model` to pick up.
+    """
+    versions = saved_versions(spark, root)
+    version = (max(versions) if versions else 0) + 1
+    staging = f"{root}/_staging_v{version}_{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    model.write().save(staging)
+    fs, source = _fs(spark, staging)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/v{version}")
+    if not fs.rename(source, target):
+        raise RuntimeError(f"could not publish model version {version} under {root}")
     return version
 
 
