@@ -46,6 +46,12 @@ def affected_elements() -> Column:
     return F.try_add(F.col("cantidad_nodos"), F.col("cantidad_arpones"))
 
 
+def normalize_severity(col: str) -> Column:
+    """Severity text title-cased word by word ('cRITICO' -> 'Critico'); spaces
+    and accents are kept, so 'Crítico ' stays a value of its own."""
+    return F.initcap(F.col(col))
+
+
 def battery_flag(max_volts: float = 50.0) -> Column:
     """A cable node runs on battery when its supply reads between 0 and the
     mains threshold (exclusive); NaN readings are not on battery."""
@@ -69,8 +75,8 @@ def build_silver(bronze: DataFrame, cfg: NocConfig = DEFAULT,
     """
     derived = {
         "elementos_afectados": affected_elements(),
-        "impacto": F.initcap("impacto"),
-        "urgencia": F.initcap("urgencia"),
+        "impacto": normalize_severity("impacto"),
+        "urgencia": normalize_severity("urgencia"),
         "flag_en_bateria": battery_flag(cfg.battery_max_volts),
         "tiempo_resolucion_min": resolution_minutes().cast("int"),
     }
