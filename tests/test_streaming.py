@@ -6,7 +6,6 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from noctua.operators import medallion_sql
 from noctua.operators.medallion import build_gold, build_silver, cast_bronze
