@@ -66,23 +66,32 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 
 
 def layer_profile(layers: dict[str, DataFrame]) -> DataFrame:
-    """Rows, columns, distinct and repeated tickets and NULL cells per layer."""
-    parts = []
+    """Rows, columns, distinct and repeated tickets and NULL cells per layer.
+
+    Each layer contributes only (layer, ticket, NULL cells of the row); the
+    tagged rows are unioned and aggregated per (layer, ticket) in one shuffle,
+    then per layer.
+    """
+    parts, widths = [], {}
     for name, df in layers.items():
         nulls = reduce(lambda a, b: a + b,
                        [F.col(c).isNull().cast("long") for c in df.columns])
-        per_ticket = (df.select("ticket", nulls.alias("_nulls"))
-                      .groupBy("ticket")
-                      .agg(_rows().alias("_n"), F.sum("_nulls").alias("_nulls")))
-        parts.append(per_ticket.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("filas"),
-            _rows().alias("tickets_distintos"),
-            F.coalesce(F.sum("_nulls"), F.lit(0)).cast("long").alias("celdas_nulas"))
-            .select(F.lit(name).alias("capa"), "filas",
-                    F.lit(len(df.columns)).alias("columnas"), "tickets_distintos",
+        parts.append(df.select(F.lit(name).alias("capa"), "ticket", nulls.alias("_nulls")))
+        widths[name] = len(df.columns)
+    tagged = reduce(DataFrame.unionByName, parts)
+    per_ticket = tagged.groupBy("capa", "ticket").agg(_rows().alias("_n"),
+                                                      F.sum("_nulls").alias("_nulls"))
+    width = F.lit(None).cast("int")
+    for name, n in widths.items():
+        width = F.when(F.col("capa") == name, F.lit(n)).otherwise(width)
+    order = F.array_position(F.array(*[F.lit(n) for n in widths]), F.col("capa"))
+    return (per_ticket.groupBy("capa")
+            .agg(F.sum("_n").cast("long").alias("filas"), _rows().alias("tickets_distintos"),
+                 F.sum("_nulls").cast("long").alias("celdas_nulas"))
+            .select("capa", "filas", width.alias("columnas"), "tickets_distintos",
                     (F.col("filas") - F.col("tickets_distintos")).alias("duplicados"),
-                    "celdas_nulas"))
-    return reduce(DataFrame.unionByName, parts)
+                    "celdas_nulas")
+            .orderBy(order))
 
 
 def class_imbalance(df: DataFrame, label: str = "accion_recomendada") -> DataFrame:
