@@ -212,3 +212,19 @@ def executive_summary_long(gold: DataFrame) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(k).alias("KPI"), v.alias("Valor"))
                      for i, (k, v) in enumerate(labelled)])
     return (s.select(F.inline(rows)).orderBy("pos").select("KPI", "Valor"))
+
+
+def daily_fault_trend(silver: DataFrame, window_days: int = 7) -> DataFrame:
+    """Tickets per outage day and technology, with the mean of the last
+    ``window_days`` calendar days (days without tickets count as 0).
+
+    The rolling mean runs over the per-day counts, one row per day and
+    technology, so the window never sees individual tickets.
+    """
+    per_day = (silver.groupBy(F.to_date("hora_caida").alias("dia"), "tecnologia")
+               .agg(F.count(F.lit(1)).alias("n_tickets")))
+    frame = (Window.partitionBy("tecnologia").orderBy(F.unix_date("dia"))
+             .rangeBetween(-(window_days - 1), 0))
+    return (per_day.withColumn("media_movil",
+                               round_ratio(F.sum("n_tickets").over(frame), F.lit(window_days), 2))
+            .orderBy("dia", "tecnologia"))

@@ -157,3 +157,12 @@ SELECT KPI, Valor FROM (
   UNION ALL SELECT 5, 'Tickets TECNICO_URGENTE', CAST(u AS VARCHAR) FROM s)
 ORDER BY pos
 """
+
+DAILY_FAULT_TREND_SQL = GOLD_CTE + f""", d AS (
+  SELECT CAST(hora_caida AS DATE) AS dia, tecnologia, count(*) AS n_tickets
+  FROM silver GROUP BY 1, 2
+)
+SELECT a.dia, a.tecnologia, a.n_tickets,
+  {rr('(SELECT sum(b.n_tickets) FROM d b WHERE b.tecnologia = a.tecnologia AND b.dia BETWEEN a.dia - 6 AND a.dia)', '7', 2)} AS media_movil
+FROM d a ORDER BY a.dia, a.tecnologia
+"""

@@ -231,3 +231,19 @@ FROM t LEFT JOIN silver h
  AND h.hora_restablecimiento < t.hora_caida
 GROUP BY t.rid, t.ticket, t.cable_padre, t.hora_caida
 """
+
+SECTOR_RECURRENCE_SQL = GOLD_CTE + f""", t AS (
+  SELECT row_number() OVER () AS rid, ticket, cable_padre, region, hora_caida
+  FROM silver WHERE cable_padre IS NOT NULL
+), flags AS (
+  SELECT t.rid, t.region,
+    count(o.hora_caida) FILTER (WHERE o.hora_caida < t.hora_caida
+                                  AND o.hora_caida >= t.hora_caida - INTERVAL 7 DAY) AS n
+  FROM t LEFT JOIN silver o ON o.cable_padre = t.cable_padre
+  GROUP BY t.rid, t.region
+)
+SELECT region, count(*) AS n_tickets, count(*) FILTER (WHERE n > 0) AS n_recurrentes,
+  {rr('100 * count(*) FILTER (WHERE n > 0)', 'count(*)', 2)} AS pct_recurrentes
+FROM flags GROUP BY region
+ORDER BY pct_recurrentes DESC, region NULLS FIRST
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noctua.config import DEFAULT, NocConfig
 from noctua.operators import kpi
-from noctua.plans.medallion import gold_tickets
+from noctua.plans.medallion import gold_tickets, silver_tickets
 
 
 def action_distribution(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
@@ -76,3 +76,8 @@ def executive_summary(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT)
 
 def executive_summary_long(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
     return kpi.executive_summary_long(gold_tickets(spark, root, cfg))
+
+
+def daily_fault_trend(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Tickets per outage day and technology with a 7-day rolling mean."""
+    return kpi.daily_fault_trend(silver_tickets(spark, root, cfg))

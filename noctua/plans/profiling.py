@@ -99,3 +99,10 @@ def prior_sector_history(spark: SparkSession, root: str, cfg: NocConfig = DEFAUL
     silver = silver_tickets(spark, root, cfg)
     rows = silver.select("ticket", "cable_padre", "hora_caida")
     return history.prior_sector_history(rows, silver)
+
+
+def sector_recurrence(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
+                      days: int = 7) -> DataFrame:
+    """Share of tickets per region whose sector had another outage in the
+    previous week."""
+    return history.sector_recurrence(silver_tickets(spark, root, cfg), days)

@@ -85,3 +85,15 @@ def test_resolution_median_meets_the_rank_bound(spark, mid_root):
         values = [x[0] for x in gold.filter(gold.accion_recomendada == r["accion_recomendada"])
                   .select("tiempo_resolucion_min").collect() if x[0] is not None]
         assert _rank_ok(values, r["tiempo_mediana_min"], 0.5)
+
+
+def test_sector_recurrence_matches_brute_force(spark, mid_root):
+    assert_same_rows(profiling.sector_recurrence(spark, mid_root),
+                     profile_sql.SECTOR_RECURRENCE_SQL, mid_root, ordered=True)
+
+
+def test_daily_fault_trend_matches_reference_sql(spark, mid_root):
+    from noctua.operators import kpi_sql
+    from noctua.plans import dashboard
+    assert_same_rows(dashboard.daily_fault_trend(spark, mid_root), kpi_sql.DAILY_FAULT_TREND_SQL,
+                     mid_root, ordered=True)
