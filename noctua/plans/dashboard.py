@@ -21,60 +21,74 @@ def actions_drilldown(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
 
 
 def actions_by_region(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Action counts and shares within each region (exact region text)."""
     return kpi.actions_by_region(gold_tickets(spark, root, cfg))
 
 
 def actions_by_technology(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Action counts and shares within each network technology."""
     return kpi.actions_by_technology(gold_tickets(spark, root, cfg))
 
 
 def recovery_by_region(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Mean sector self-recovery rate, tickets and wait advice per region."""
     return kpi.recovery_by_region(gold_tickets(spark, root, cfg))
 
 
 def resolution_by_action(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Outage minutes per action: mean, approximate median, min, max, count."""
     return kpi.resolution_by_action(gold_tickets(spark, root, cfg))
 
 
 def resolution_by_technology(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Outage minutes per technology: mean, approximate median, count."""
     return kpi.resolution_by_technology(gold_tickets(spark, root, cfg))
 
 
 def customers_by_region(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Affected customers per region and each region's share of all of them."""
     return kpi.customers_by_region(gold_tickets(spark, root, cfg))
 
 
 def notifications_by_region(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Tickets needing notification per region and chat group."""
     return kpi.notifications_by_region(gold_tickets(spark, root, cfg))
 
 
 def notification_reasons_by_region(spark: SparkSession, root: str,
                                    cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Overlapping counts of why tickets need notification, per region."""
     return kpi.notification_reasons_by_region(gold_tickets(spark, root, cfg),
                                               cfg.notify_min_customers)
 
 
 def top_sectors(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT, k: int = 10) -> DataFrame:
+    """The ten sectors with the most faults."""
     return kpi.top_sectors(gold_tickets(spark, root, cfg), k)
 
 
 def impact_distribution(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Tickets per impact level, most severe first."""
     return kpi.impact_distribution(gold_tickets(spark, root, cfg))
 
 
 def urgency_distribution(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Tickets per urgency level, most urgent first."""
     return kpi.urgency_distribution(gold_tickets(spark, root, cfg))
 
 
 def battery_risk_by_region(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Tickets on backup battery, nodes on battery and customers at risk per region."""
     return kpi.battery_risk_by_region(gold_tickets(spark, root, cfg))
 
 
 def executive_summary(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """One row of headline numbers over gold."""
     return kpi.executive_summary(gold_tickets(spark, root, cfg))
 
 
 def executive_summary_long(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """The headline numbers as five labelled text rows for display."""
     return kpi.executive_summary_long(gold_tickets(spark, root, cfg))
 
 

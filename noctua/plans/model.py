@@ -128,6 +128,7 @@ def score_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> D
 
 
 def explain_recommendation(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Predicted action, its probability and the rule conditions that held."""
     _, model = latest_model(spark, root, cfg)
     scored = ml.predict(model, gold_tickets(spark, root, cfg))
     return ml.explain_recommendation(scored, cfg.wait_min_sector_nodes)
@@ -135,6 +136,7 @@ def explain_recommendation(spark: SparkSession, root: str, cfg: NocConfig = DEFA
 
 def guard_wait(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
                threshold: float = 0.9) -> DataFrame:
+    """Predicted actions with low-confidence waits turned into crew dispatch for review."""
     return ml.guard_wait(score_tickets(spark, root, cfg), threshold)
 
 
@@ -221,24 +223,29 @@ def score_open_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
 
 
 def feature_matrix(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """The classifier's 22 inputs and its label, flags as 0/1."""
     return ml.feature_matrix(gold_tickets(spark, root, cfg))
 
 
 def stratified_split(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
                      test: float = 0.25, seed: int = 42) -> DataFrame:
+    """Reproducible 75/25 train/test assignment keeping each action's share."""
     split = ml.stratified_split(ml.feature_matrix(gold_tickets(spark, root, cfg)), test, seed)
     return split.select("ticket", "accion_recomendada", "conjunto")
 
 
 def standardize_features(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Z-scores of the numeric inputs from the training rows' statistics."""
     split = ml.stratified_split(ml.feature_matrix(gold_tickets(spark, root, cfg)))
     return ml.standardize(split)
 
 
 def one_hot_categories(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Index of each categorical value among the training categories."""
     split = ml.stratified_split(ml.feature_matrix(gold_tickets(spark, root, cfg)))
     return ml.one_hot_categories(split)
 
 
 def class_weights(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Balanced class weight of each recommended action."""
     return ml.class_weights(gold_tickets(spark, root, cfg))

@@ -49,15 +49,18 @@ def notification_queue(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT)
 
 
 def queue_by_group(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Notification queue totals per chat group."""
     return notify.queue_by_group(_queue_rows(spark, root, cfg))
 
 
 def queue_by_priority(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Notification queue totals per priority with an example message."""
     return notify.queue_by_priority(_queue_rows(spark, root, cfg))
 
 
 def top_notifications(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
                       k: int = 10, priority: str = "P1") -> DataFrame:
+    """The first P1 messages of the notification queue."""
     return notify.top_notifications(_queue_rows(spark, root, cfg), k, priority)
 
 

@@ -32,46 +32,57 @@ def consistency_checks(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT)
 
 
 def class_imbalance(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Most and least frequent recommended action and the ratio of their counts."""
     return profile.class_imbalance(gold_tickets(spark, root, cfg))
 
 
 def numeric_summary(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Count, mean, stddev, min, approximate quartiles and max of the numeric columns."""
     return profile.numeric_summary(gold_tickets(spark, root, cfg))
 
 
 def histogram(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Thirty equal-width bins per numeric gold column, empty bins kept."""
     return profile.histogram(gold_tickets(spark, root, cfg))
 
 
 def value_counts(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Frequency of each stored value of the categorical columns and the action."""
     return profile.value_counts(gold_tickets(spark, root, cfg))
 
 
 def flag_rates(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Percentage of gold tickets with each boolean flag true."""
     return profile.flag_rates(gold_tickets(spark, root, cfg))
 
 
 def action_crosstab(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Action counts and row percentages by technology and by region, zero-filled."""
     return profile.action_crosstab(gold_tickets(spark, root, cfg))
 
 
 def driver_breakdown(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Action percentages for each value of the three decision-rule flags."""
     return profile.driver_breakdown(gold_tickets(spark, root, cfg))
 
 
 def boxplot_stats(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of customers and minutes per action."""
     return profile.boxplot_stats(gold_tickets(spark, root, cfg))
 
 
 def rule_confidence(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """How often the decision rule's conditions lead to their action."""
     return profile.rule_confidence(gold_tickets(spark, root, cfg))
 
 
 def correlation_matrix(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Pairwise-complete Pearson correlation of the numeric and flag columns of gold."""
     return profile.correlation_matrix(gold_tickets(spark, root, cfg))
 
 
 def element_history(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Faults, self-recovery share and last outage per CMTS or OLT."""
     return profile.element_history(silver_tickets(spark, root, cfg))
 
 
