@@ -115,30 +115,36 @@ def _long_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
 def numeric_summary(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Count, mean, sample stddev, min, approximate quartiles and max per column.
 
-    NaN ranks above every number. Quartiles come from mergeable quantile
-    sketches; as sketches cannot order NaN, it is ranked as +Infinity there and
-    restored when the quantile's rank falls among the NaN values.
+    One aggregation pass computes every column's statistics side by side (no
+    row is duplicated per column); quartiles come from mergeable quantile
+    sketches. NaN ranks above every number: sketches cannot order NaN, so it
+    is ranked as +Infinity there and restored when the quantile's rank falls
+    among the NaN values.
     """
     cols = cols or PROFILE_NUMERIC
-    v = F.col("valor")
-    ranked = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(v)
-    stats = (_long_numeric(df, cols).filter(v.isNotNull()).groupBy("columna")
-             .agg(F.count(v).alias("n"), F.avg(v).alias("media"),
-                  F.stddev_samp(v).alias("desv"),
-                  F.min(v).alias("minimo"), F.max(v).alias("maximo"),
-                  F.count_if(F.isnan(v)).alias("_nan"),
-                  F.percentile_approx(ranked, [0.25, 0.5, 0.75], 10000).alias("_q")))
+    aggs = []
+    for i, c in enumerate(cols):
+        v = F.col(c).cast("double")
+        ranked = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(v)
+        aggs.append(F.struct(
+            F.count(v).alias("n"), F.avg(v).alias("media"), F.stddev_samp(v).alias("desv"),
+            F.min(v).alias("minimo"), F.max(v).alias("maximo"),
+            F.count_if(F.isnan(v)).alias("nan"),
+            F.percentile_approx(ranked, [0.25, 0.5, 0.75], 10000).alias("q")).alias(f"c{i}"))
+    wide = df.agg(*aggs)
+    long = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pos"), F.lit(c).alias("columna"), F.col(f"c{i}").alias("s"))
+        for i, c in enumerate(cols)])).alias("r")).select("r.pos", "r.columna", "r.s.*")
 
     def quartile(i: int, p: float) -> Column:
-        q = F.col("_q")[i]
-        among_nan = (F.col("_nan") > 0) & (F.lit(p) * F.col("n") > F.col("n") - F.col("_nan"))
+        q = F.col("q")[i]
+        among_nan = (F.col("nan") > 0) & (F.lit(p) * F.col("n") > F.col("n") - F.col("nan"))
         return F.when(among_nan & (q == float("inf")), F.lit(float("nan"))).otherwise(q)
 
-    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("columna"))
-    return stats.select(
+    return long.select(
         "columna", "n", "media", "desv", "minimo", quartile(0, 0.25).alias("q1"),
         quartile(1, 0.5).alias("mediana"), quartile(2, 0.75).alias("q3"), "maximo",
-    ).orderBy(order)
+        "pos").orderBy("pos").drop("pos")
 
 
 def histogram(df: DataFrame, cols: list[str] | None = None, bins: int = 30) -> DataFrame:
