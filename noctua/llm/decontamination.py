@@ -35,27 +35,23 @@ def plain_words(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
-def _rarity(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """How often each benchmark word occurs in the documents."""
-    vocabulary = items.select(F.explode("item_words").alias("word")).distinct()
-    return (texts.select(F.explode("words").alias("word"))
-            .join(F.broadcast(vocabulary), "word").groupBy("word").count())
-
-
-def item_windows(items: DataFrame, rarity: DataFrame) -> DataFrame:
+def item_windows(items: DataFrame) -> DataFrame:
     """Windows of each item with their rarest word and its place in the window.
 
-    An item shorter than a window is one window. Ties between words are broken
-    by the word, then by its place.
+    An item shorter than a window is one window. A word is the rarer the less
+    often the benchmark uses it; among equals the longer word is taken as rarer,
+    as frequent words are short. Any choice finds the same windows. A rare word
+    only leaves fewer places to compare.
     """
+    rarity = items.select(F.explode("item_words").alias("word")).groupBy("word").count()
     size = F.least(F.size("item_words"), F.lit(WINDOW_WORDS))
     windows = (items.withColumn("from", F.explode(F.sequence(
                    F.lit(1), F.size("item_words") - size + 1)))
                .select("item", F.slice("item_words", F.col("from"), size).alias("window"))
                .distinct())
-    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word", "place"))
+    rarest = F.min(F.struct("count", -F.length("word"), "word", "place"))
     return (windows.select("item", "window", F.posexplode("window").alias("place", "word"))
-            .join(rarity, "word", "left").groupBy("item", "window").agg(rarest.alias("rarest"))
+            .join(rarity, "word").groupBy("item", "window").agg(rarest.alias("rarest"))
             .select("item", "window", "rarest.word", "rarest.place"))
 
 
@@ -100,7 +96,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "item_words"), F.lit(blocks)) == block)
-        windows = materialize(item_windows(part, _rarity(texts, part)))
+        windows = materialize(item_windows(part))
         matches = window_matches(texts, windows)
         found = matches if found is None else found.unionByName(matches)
     hits = found.groupBy("key").agg(
