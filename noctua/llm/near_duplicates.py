@@ -5,8 +5,9 @@ Its MinHash signature is posted under every (coordinate, value) pair. Similar
 sets collide in many coordinates, so a pair of documents must share one of each
 document's rarest postings; frequent postings are skipped. In a posting list,
 documents are compared with the one that is most typical, not with each other.
-Only those that it doesn't tie together are compared further. Each link is
-confirmed on the full shingle sets.
+Only those that it doesn't tie together are compared further, and only if their
+sizes and the shingles that nobody shares with them leave room for enough
+similarity. Each link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ MATCHES = 17
 SIMILAR_PERCENT = 85
 #: Times that posting lists are compared with a typical member before what is
 #: left is compared in full.
-HUB_TURNS = 3
+HUB_TURNS = 2
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -113,6 +114,22 @@ def _postings(classes: DataFrame) -> DataFrame:
             .select("doc_id", "weight", F.col("p.posting").alias("posting")))
 
 
+def _reach(sets: DataFrame) -> DataFrame:
+    """Size of each set and of the largest set it can be similar to.
+
+    Shingles that no other set has can't be shared. With ``s`` shared ones, the
+    similarity to a set of size ``m`` is at most ``s / (size + m - s)``.
+    """
+    own = (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+           .groupBy("doc_id").agg(F.count("*").alias("own")))
+    size = F.size("shingles").cast("long")
+    shared = F.col("size") - F.coalesce("own", F.lit(0))
+    return (sets.select("doc_id", size.alias("size")).join(own, "doc_id", "left")
+            .select("doc_id", "size", F.floor(shared * (100 + SIMILAR_PERCENT) / SIMILAR_PERCENT + 1e-6
+                                              - F.col("size")).alias("reach")))
+
+
 def _similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) that collide often enough and whose full sets are similar."""
     side = lambda table, column, to: table.select(
@@ -147,22 +164,25 @@ def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
                        .dropDuplicates(["doc_id"])
                        .mapInArrow(_sets, "doc_id long, shingles array<long>"))
     classes = classes.join(partners, "doc_id", "left_semi")
+    postings = materialize(postings.join(_reach(sets), "doc_id"))
     links, tested = None, None
     for turn in range(HUB_TURNS + 1):
         lists = materialize(_with_components(postings, links))
         if lists.isEmpty():
             break
-        order = F.struct("weight", -F.col("doc_id"), "doc_id", "component")
+        order = F.struct("weight", -F.col("doc_id"), "doc_id", "component", "size", "reach")
         if turn < HUB_TURNS:
             open_members = lists if tested is None else lists.join(
                 tested, ["posting", "doc_id"], "left_anti")
             hubs = materialize(open_members.groupBy("posting").agg(F.max(order).alias("hub"))
-                               .select("posting", "hub.doc_id", "hub.component"))
+                               .select("posting", "hub.doc_id", "hub.component", "hub.size", "hub.reach"))
             tested = hubs.select("posting", "doc_id") if tested is None else tested.union(
                 hubs.select("posting", "doc_id"))
             others = hubs.select("posting", F.col("doc_id").alias("hub"),
-                                 F.col("component").alias("hub_component"))
+                                 F.col("component").alias("hub_component"),
+                                 F.col("size").alias("hub_size"), F.col("reach").alias("hub_reach"))
             pairs = (lists.join(others, "posting").where("component != hub_component")
+                     .where("size <= hub_reach AND hub_size <= reach")
                      .select(F.least("doc_id", "hub").alias("a"),
                              F.greatest("doc_id", "hub").alias("b")).distinct())
         else:
@@ -174,14 +194,16 @@ def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(lists: DataFrame) -> DataFrame:
-    """Pairs of different components in a list, except within its largest component's members."""
+    """Pairs of different components in a list that can still be similar."""
     sizes = lists.groupBy("posting", "component").count()
     largest = sizes.groupBy("posting").agg(
         F.max(F.struct("count", "component")).getField("component").alias("largest"))
     marked = lists.join(largest, "posting")
     strays = marked.where("component != largest").select(
-        "posting", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
+        "posting", F.col("doc_id").alias("other"), F.col("component").alias("other_component"),
+        F.col("size").alias("other_size"), F.col("reach").alias("other_reach"))
     return (marked.join(strays, "posting").where("component != other_component")
+            .where("size <= other_reach AND other_size <= reach")
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
             .distinct())
 

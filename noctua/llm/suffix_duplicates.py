@@ -162,36 +162,39 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if piece["text"].null_count:
             text = pa.array([t if known else None for t, known in zip(
                 text.to_pylist(), piece["text"].is_valid().to_pylist())], pa.string())
-        columns = {name: piece[name] for name in piece.schema.names
-                   if name not in ("text", "marks", "key")}
-        yield pa.RecordBatch.from_pydict(columns | {
-            "text": text, "_words": words.counts, "_removed": np.diff(total)})
+        yield pa.RecordBatch.from_pydict({
+            "row": piece["row"], "text": text, "n_words": words.counts,
+            "n_removed": np.diff(total)})
+
+
+def _cut_rows(docs: DataFrame) -> DataFrame:
+    """Rows of (row, text, n_words, n_removed); ``row`` holds the other columns."""
+    others = [c for c in docs.columns if c != "text"]
+    texts = docs.select(F.struct(*others).alias("row"), "text",
+                        F.xxhash64("doc_id", "text").alias("key"))
+    kind = texts.schema["row"].dataType.simpleString()
+    return texts.join(_later_copies(texts), "key", "left").select("row", "text", "marks").mapInArrow(
+        _cut, f"row {kind}, text string, n_words long, n_removed long")
 
 
 def cut_copies(docs: DataFrame) -> DataFrame:
-    """All documents, their texts without later copies of passages of 50 words or more.
+    """Texts without later copies of passages of 50 words or more.
 
-    Keeps the columns of ``docs`` and adds ``_words`` and ``_removed``, the
-    number of words before and of those cut. White space elsewhere is unchanged.
-    A passage that recurs within one text is cut from its second place on.
-    Rows that repeat each other in full count as one place and stay alike. A
-    null text stays null.
+    Returns ``doc_id, n_words, n_removed, text``, one row per row of ``docs``. White
+    space between the words that stay is unchanged. A passage that recurs within
+    one text is cut from its second place on. Rows that repeat each other in full
+    count as one place and stay alike. A null text stays null.
     """
-    texts = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    columns = [f for f in docs.schema.fields if f.name != "text"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
-    return texts.join(_later_copies(texts), "key", "left").mapInArrow(
-        _cut, f"{schema}, text string, _words long, _removed long")
+    return _cut_rows(docs.select("doc_id", "text")).select(
+        "row.doc_id", "n_words", "n_removed", "text")
 
 
 def drop_copied_passages(docs: DataFrame) -> DataFrame:
     """All documents with later copies of long passages cut, columns unchanged."""
-    return cut_copies(docs).select(*docs.columns)
+    return _cut_rows(docs).select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c)
+                                    for c in docs.columns])
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents of a data folder without later copies of long passages."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return (cut_copies(docs).withColumnRenamed("_words", "n_words")
-            .withColumnRenamed("_removed", "n_removed")
-            .select("doc_id", "n_words", "n_removed", "text"))
+    return cut_copies(read_table(spark, root, "documents"))
