@@ -18,10 +18,11 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     denominator is NULL or not positive.
     """
     scale = 10 ** places
-    n = num.cast("long")
-    d = den.cast("long")
+    # Decimals have room for sums that times 100 no longer fit a long.
+    n = num.cast("decimal(24,0)")
+    d = den.cast("decimal(20,0)")
     twice = F.abs(n) * F.lit(2 * scale) + d
-    quotient = (twice - F.pmod(twice, d * 2)) / (d * 2)
+    quotient = ((twice - twice % (d * 2)) / (d * 2)).cast("double")
     return F.when(d > 0, F.signum(n) * quotient / F.lit(float(scale)))
 
 

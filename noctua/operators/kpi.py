@@ -107,7 +107,7 @@ def customers_by_region(gold: DataFrame) -> DataFrame:
                  F.max("clientes_afectados").alias("clientes_afectados_max"),
                  _rows().alias("n_tickets"))
             .withColumn("pct_del_total",
-                        round_ratio(F.col("clientes_afectados_total") * 100, grand, 2))
+                        round_ratio(F.col("clientes_afectados_total").cast("decimal(20,0)") * 100, grand, 2))
             .orderBy(F.desc_nulls_last("clientes_afectados_total"), F.asc("region")))
 
 

@@ -49,7 +49,8 @@ def affected_elements() -> Column:
 def normalize_severity(col: str) -> Column:
     """Severity text title-cased word by word ('cRITICO' -> 'Critico'); spaces
     and accents are kept, so 'Crítico ' stays a value of its own."""
-    return F.initcap(F.col(col))
+    # initcap starts a word after spaces only, so each white-space character ends a piece.
+    return F.array_join(F.transform(F.split(F.col(col), r"(?<=\s)"), F.initcap), "")
 
 
 def battery_flag(max_volts: float = 50.0) -> Column:

@@ -151,8 +151,7 @@ def action_pipeline(numeric: list[str] | None = None, flags: list[str] | None =
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
                               stringOrderType="alphabetAsc") for c in categories]
     encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in categories],
-                            outputCols=[f"{c}__oh" for c in categories], dropLast=True,
-                            handleInvalid="keep")
+                            outputCols=[f"{c}__oh" for c in categories], dropLast=True)
     assembler = VectorAssembler(
         inputCols=[f"{c}__imp" for c in dense] + [f"{c}__oh" for c in categories],
         outputCol="features")

@@ -15,49 +15,43 @@ SENT_STATUSES = ["simulado", "enviado"]
 REASON_SEPARATOR = " | "
 
 
-def chat_group() -> Column:
-    """Regional NOC chat group; NULL when the region is unknown."""
-    return F.concat(F.lit("GRP_NOC_"), F.col("region"))
+def queue_rules(min_customers: int = 2000) -> dict[str, str]:
+    """SQL expressions of the queue's derived columns, each after those it uses.
+
+    The DataFrame operators and the published view both read them here. An
+    unknown condition counts as unmet; a message is NULL when a part is unknown.
+    """
+    reasons = {
+        "nodo_vip": "'NODO_VIP'",
+        f"clientes_afectados > {min_customers}":
+            f"'MAS_{min_customers}_CLIENTES(' || clientes_afectados || ')'",
+        "impacto IN ('Alto', 'Critico')": "'IMPACTO_' || upper(impacto)",
+        "urgencia IN ('Alta', 'Critica')": "'URGENCIA_' || upper(urgencia)",
+    }
+    held = ", ".join(f"if({condition}, {text}, NULL)" for condition, text in reasons.items())
+    first = f"accion_recomendada = '{URGENT}' OR impacto = 'Critico' OR urgencia = 'Critica'"
+    second = "impacto = 'Alto' OR urgencia = 'Alta' OR nodo_vip"
+    parts = {"Tec": "tecnologia", "Accion": "accion_recomendada",
+             "Clientes afectados": "clientes_afectados", "Impacto": "impacto",
+             "Urgencia": "urgencia", "Motivo": "motivo_notificacion"}
+    labelled = " || ".join(f"' | {label}: ' || {column}" for label, column in parts.items())
+    return {
+        "grupo_whatsapp": "'GRP_NOC_' || region",
+        "motivo_notificacion": f"concat_ws('{REASON_SEPARATOR}', {held})",
+        "prioridad": f"if({first}, 'P1', if({second}, 'P2', 'P3'))",
+        "mensaje": "'[NOC-' || prioridad || '] Ticket: ' || ticket || ' | Ciudad: ' || ciudad"
+                   f" || ' (' || region || ')' || {labelled}",
+    }
 
 
-def notification_reason(min_customers: int = 2000) -> Column:
-    """Every reason that holds, in a fixed order; '' when none does."""
-    customers = F.col("clientes_afectados")
-    return F.concat_ws(
-        REASON_SEPARATOR,
-        F.when(F.col("nodo_vip"), F.lit("NODO_VIP")),
-        F.when(customers > min_customers,
-               F.concat(F.lit(f"MAS_{min_customers}_CLIENTES("), customers.cast("string"), F.lit(")"))),
-        F.when(F.col("impacto").isin("Alto", "Critico"),
-               F.concat(F.lit("IMPACTO_"), F.upper("impacto"))),
-        F.when(F.col("urgencia").isin("Alta", "Critica"),
-               F.concat(F.lit("URGENCIA_"), F.upper("urgencia"))))
+def chat_group() -> Column:
+    """Regional NOC chat group; NULL when the region is unknown."""
+    return F.expr(queue_rules()["grupo_whatsapp"])
 
 
 def notification_priority() -> Column:
-    """P1 for urgent or critical tickets, P2 for high or VIP ones, else P3.
-    An unknown condition counts as unmet."""
-    return (F.when((F.col("accion_recomendada") == URGENT)
-                   | (F.col("impacto") == "Critico")
-                   | (F.col("urgencia") == "Critica"), F.lit("P1"))
-            .when((F.col("impacto") == "Alto") | (F.col("urgencia") == "Alta")
-                  | F.col("nodo_vip"), F.lit("P2"))
-            .otherwise(F.lit("P3")))
-
-
-def render_message() -> Column:
-    """One-line chat message; NULL when any of its parts is unknown."""
-    def part(label: str, col: str) -> list[Column]:
-        return [F.lit(label), F.col(col).cast("string")]
-    return F.concat(
-        F.lit("[NOC-"), F.col("prioridad"), F.lit("] Ticket: "), F.col("ticket"),
-        F.lit(" | Ciudad: "), F.col("ciudad"), F.lit(" ("), F.col("region"), F.lit(")"),
-        *part(" | Tec: ", "tecnologia"),
-        *part(" | Accion: ", "accion_recomendada"),
-        *part(" | Clientes afectados: ", "clientes_afectados"),
-        *part(" | Impacto: ", "impacto"),
-        *part(" | Urgencia: ", "urgencia"),
-        *part(" | Motivo: ", "motivo_notificacion"))
+    """P1 for urgent or critical tickets, P2 for high or VIP ones, else P3."""
+    return F.expr(queue_rules()["prioridad"])
 
 
 def priority_rank() -> Column:
@@ -74,12 +68,10 @@ def queue_order() -> list[Column]:
 
 def notification_rows(gold: DataFrame, min_customers: int = 2000) -> DataFrame:
     """Flagged gold tickets with group, reason, priority and message (unsorted)."""
-    return (gold.filter(F.col("requiere_notificacion"))
-            .withColumn("grupo_whatsapp", chat_group())
-            .withColumn("motivo_notificacion", notification_reason(min_customers))
-            .withColumn("prioridad", notification_priority())
-            .withColumn("mensaje", render_message())
-            .select(*QUEUE_NAMES))
+    queue = gold.filter(F.col("requiere_notificacion"))
+    for name, rule in queue_rules(min_customers).items():
+        queue = queue.withColumn(name, F.expr(rule))
+    return queue.select(*QUEUE_NAMES)
 
 
 def notification_queue(gold: DataFrame, min_customers: int = 2000) -> DataFrame:

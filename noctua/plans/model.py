@@ -169,10 +169,11 @@ def model_roundtrip(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) ->
 
 
 def open_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
-    """Bronze tickets still open (no end time yet) that pass the other quality
+    """Bronze tickets still open (no end in the export) that pass the other quality
     rules, with the silver derivations applied (the end time stays NULL)."""
-    bronze = cast_bronze(read_ticket_landing(spark, root), cfg.strict_bronze)
-    pending = bronze.filter(F.col("hora_restablecimiento").isNull() & F.col("hora_caida").isNotNull())
+    # A closed ticket may have an end that can't be read, so the text decides.
+    landing = read_ticket_landing(spark, root).filter(F.col("hora_restablecimiento").isNull())
+    pending = cast_bronze(landing, cfg.strict_bronze).filter(F.col("hora_caida").isNotNull())
     # Clean as silver does, with the start standing in for the missing end.
     cleaned = build_silver(pending.withColumn("hora_restablecimiento", F.col("hora_caida")), cfg)
     return cleaned.withColumn("hora_restablecimiento", F.lit(None).cast("timestamp")) \

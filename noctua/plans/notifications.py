@@ -8,6 +8,7 @@ updated log finds nothing left to send.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from noctua.plans.medallion import build_gold_table, gold_tickets
 from noctua.plans.queue_view import publish_queue_view
 from noctua.schema import AUDIT_NAMES
 from noctua.sources.landing import read_table
-from noctua.sources.tables import append_table, ensure_layers, write_layer
+from noctua.sources.tables import append_table, ensure_layers, known_table, write_layer
 
 
 def queue_from_landing(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
@@ -83,11 +84,17 @@ def unsent_notifications(spark: SparkSession, root: str, cfg: NocConfig = DEFAUL
     return notify.unsent_notifications(_queue_rows(spark, root, cfg), given_audit(spark, root))
 
 
-def load_audit_log(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> str:
-    """Start the audit table from the folder's send log; returns its name."""
+def load_audit_log(spark: SparkSession, root: str, job: str, cfg: NocConfig = DEFAULT) -> str:
+    """Name of the audit table of a job over one data folder.
+
+    It starts from the folder's send log when it is first used. Later runs only
+    append to it, so nothing is sent twice.
+    """
     ensure_layers(spark, cfg)
-    name = cfg.qualified("audit")
-    write_layer(given_audit(spark, root), name, "Send audit log of notifications", cfg)
+    folder = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    name = f"{cfg.qualified('audit')}_{job}_{folder}"
+    if not known_table(spark, name, cfg):
+        append_table(given_audit(spark, root), name, cfg)
     return name
 
 
@@ -98,7 +105,7 @@ def utc_now_iso() -> str:
 def append_send_audit(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
                       sent_at_utc: str | None = None) -> DataFrame:
     """Log one send per unsent queued ticket and return the appended records."""
-    audit_name = load_audit_log(spark, root, cfg)
+    audit_name = load_audit_log(spark, root, "log", cfg)
     return record_sends(spark, _queue_rows(spark, root, cfg), audit_name, cfg, sent_at_utc)
 
 
@@ -121,7 +128,7 @@ def record_sends(spark: SparkSession, queue: DataFrame, audit_name: str,
 def send_unsent_notifications(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
                               sent_at_utc: str | None = None) -> DataFrame:
     """One batch cycle: queue -> skip already-sent tickets -> outbox -> audit."""
-    audit_name = load_audit_log(spark, root, cfg)
+    audit_name = load_audit_log(spark, root, "send", cfg)
     return send_cycle(spark, _queue_rows(spark, root, cfg), audit_name, cfg, sent_at_utc)
 
 

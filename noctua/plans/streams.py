@@ -34,11 +34,16 @@ def _paths(spark: SparkSession, root: str, job: str, cfg: NocConfig) -> tuple[st
     return checkpoint, f"{out}/data"
 
 
+def _landing_table_stream(spark: SparkSession, root: str) -> DataFrame:
+    # As a glob, the path stands for a single file as well as for a folder of files.
+    return landing_stream(spark, f"{root.rstrip('/')}/ticket_landing.parque[t]", pattern=None)
+
+
 def incremental_notifications(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
     """Stream the landing rows, queue tickets that need notice and log each
     ticket the send log has not recorded, exactly once."""
     checkpoint, out = _paths(spark, root, "incremental_notifications", cfg)
-    stream = landing_stream(spark, root, pattern="ticket_landing.parquet")
+    stream = _landing_table_stream(spark, root)
     query = notifications.start_incremental_notifications(
         stream, given_audit(spark, root), f"{out}/sends", checkpoint, cfg)
     query.awaitTermination()
@@ -49,7 +54,7 @@ def stream_gold_upsert(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
                        buckets: int = 64) -> DataFrame:
     """Stream the landing rows into silver and keep gold current by sector bucket."""
     checkpoint, out = _paths(spark, root, "stream_gold_upsert", cfg)
-    stream = landing_stream(spark, root, pattern="ticket_landing.parquet")
+    stream = _landing_table_stream(spark, root)
     query = gold_upsert.start_gold_upsert(stream, f"{out}/silver", f"{out}/gold",
                                           checkpoint, cfg, buckets)
     query.awaitTermination()

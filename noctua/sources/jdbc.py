@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from noctua.config import DEFAULT, NocConfig
 from noctua.operators.medallion import cast_bronze
@@ -16,13 +17,13 @@ def read_jdbc_tickets(spark: SparkSession, url: str, table: str,
     """Read a ticket table over JDBC and type it as bronze.
 
     The read is split into ``num_partitions`` range queries on a numeric
-    ``partition_column`` so executors fetch in parallel; every ticket column is
-    selected as text so the same bronze typing applies as for CSV exports.
+    ``partition_column`` so executors fetch in parallel. Columns are read as
+    they are and turned into text here, so the same bronze typing applies as for
+    CSV exports and long texts stay whole.
     """
-    text_columns = ", ".join(f"CAST({c} AS VARCHAR(32000)) AS {c}" for c in LANDING_NAMES)
-    query = f"(SELECT {partition_column} AS _part_key, {text_columns} FROM {table}) src"
+    query = f"(SELECT {partition_column} AS _part_key, {', '.join(LANDING_NAMES)} FROM {table}) src"
     raw = spark.read.jdbc(
         url=url, table=query, column="_part_key", lowerBound=lower,
         upperBound=upper, numPartitions=num_partitions,
         properties=dict(properties or {}))
-    return cast_bronze(raw.select(*LANDING_NAMES), cfg.strict_bronze)
+    return cast_bronze(raw.select(*[F.col(c).cast("string") for c in LANDING_NAMES]), cfg.strict_bronze)

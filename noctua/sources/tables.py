@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from noctua.config import DEFAULT, NocConfig
@@ -25,13 +27,15 @@ def storage_root(spark: SparkSession, cfg: NocConfig = DEFAULT) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, a folder under the warehouse is used and
-    registered, so lineage cuts and stream checkpoints stay on shared storage.
+    In local mode a folder under the warehouse serves when the session names
+    none. A cluster must name one, as each machine would write to its own disk.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = f"{warehouse_dir(spark)}/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
@@ -60,22 +64,50 @@ def ensure_layers(spark: SparkSession, cfg: NocConfig = DEFAULT) -> str:
     return landing
 
 
+def _table_folder(spark: SparkSession, name: str) -> str:
+    return f"{warehouse_dir(spark)}/noctua_tables/{name}"
+
+
 def write_layer(df: DataFrame, name: str, comment: str | None = None,
                 cfg: NocConfig = DEFAULT, partition_by: list[str] | None = None) -> None:
-    """Replace a table's data and schema, then record its lineage comment."""
+    """Replace a table's data and schema, then record its lineage comment.
+
+    Every write goes to a new folder, and the catalog is pointed at it once it is
+    complete. So sessions with catalogs of their own can share a warehouse, and
+    jobs that still read the earlier data are not disturbed. Earlier folders stay
+    until the site's retention job removes them.
+    """
+    spark = df.sparkSession
     writer = (df.write.format(cfg.table_format).mode("overwrite")
-              .option("overwriteSchema", "true"))
+              .option("overwriteSchema", "true")
+              .option("path", f"{_table_folder(spark, name)}/{uuid.uuid4().hex}"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     if comment:
         escaped = comment.replace("'", "\\'")
-        df.sparkSession.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")
+        spark.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")
+
+
+def known_table(spark: SparkSession, name: str, cfg: NocConfig = DEFAULT) -> bool:
+    """Whether an append-only table exists.
+
+    A table that another session has written is entered in this session's catalog.
+    """
+    folder = f"{_table_folder(spark, name)}/appended"
+    if not spark.catalog.tableExists(name) and path_exists(spark, f"{folder}/_SUCCESS"):
+        spark.catalog.createTable(name, path=folder, source=cfg.table_format)
+    return spark.catalog.tableExists(name)
 
 
 def append_table(df: DataFrame, name: str, cfg: NocConfig = DEFAULT) -> None:
     """Append rows to a table, creating it on first use."""
-    df.write.format(cfg.table_format).mode("append").saveAsTable(name)
+    spark = df.sparkSession
+    writer = df.write.format(cfg.table_format).mode("append")
+    if not known_table(spark, name, cfg):
+        writer = writer.option("path", f"{_table_folder(spark, name)}/appended")
+    writer.saveAsTable(name)
+    spark.catalog.refreshTable(name)
 
 
 def read_layer(spark: SparkSession, layer: str, cfg: NocConfig = DEFAULT) -> DataFrame:

@@ -35,18 +35,29 @@ def test_append_send_audit_then_nothing_unsent(spark, small_root):
     want = duck_rows(notify_sql.QUEUE_CTE + "SELECT count(DISTINCT ticket) FROM unsent", small_root)
     assert appended.count() == want[0][0]
     assert appended.filter(F.col("status_envio") != "simulado").count() == 0
-    audit = spark.table(cfg.qualified("audit"))
+    log = spark.table(notifications.load_audit_log(spark, small_root, "log", cfg))
+    given = notifications.given_audit(spark, small_root)
+    assert given.exceptAll(log).count() == 0, "earlier records survive"
     queue = notifications._queue_rows(spark, small_root, cfg)
-    assert notify.unsent_notifications(queue, audit).count() == 0
+    assert notify.unsent_notifications(queue, log).count() == 0
 
 
 def test_send_cycle_sends_nothing_twice(spark, small_root):
     cfg = NocConfig(gold_db="notify_cycle")
     first = notifications.send_unsent_notifications(spark, small_root, cfg).count()
     assert first > 0
-    queue = notifications._queue_rows(spark, small_root, cfg)
-    again = notifications.send_cycle(spark, queue, cfg.qualified("audit"), cfg)
-    assert again.count() == 0
+    log = notifications.load_audit_log(spark, small_root, "send", cfg)
+    spark.sql(f"DROP TABLE {log}")  # as for a new session, whose catalog starts empty
+    assert notifications.send_unsent_notifications(spark, small_root, cfg).count() == 0
+
+
+def test_view_and_queue_rows_agree(spark, small_root):
+    cfg = NocConfig(gold_db="notify_view")
+    view = notifications.notification_queue(spark, small_root, cfg)
+    rows = notifications._queue_rows(spark, small_root, cfg)
+    assert view.exceptAll(rows).count() == 0 and rows.exceptAll(view).count() == 0
+    spark.sql(f"DROP VIEW {cfg.qualified('queue')}")
+    assert notifications.load_queue(spark, cfg).exceptAll(rows).count() == 0
 
 
 def test_rate_limit_slots_are_full_and_gapless(spark, small_root):

@@ -11,6 +11,7 @@ from noctua.operators import medallion_sql
 from noctua.operators.medallion import build_gold, build_silver, cast_bronze
 from noctua.sources.landing import read_ticket_landing
 from noctua.streaming import gold_upsert, notifications
+from noctua.plans import medallion, streams
 from noctua.streaming.source import landing_stream
 from tests.conftest import duck_rows, normalise
 
@@ -114,3 +115,11 @@ WHERE ticket NOT IN (SELECT ticket FROM send_audit WHERE status_envio IN ('simul
 GROUP BY ticket"""
     want = duck_rows(expected_sql, small_root)
     assert normalise(got.collect()) == normalise(want)
+
+
+def test_stream_reads_a_folder_of_files(spark, small_root, scratch):
+    folder = os.path.join(scratch, "as_folder")
+    spark.read.parquet(f"{small_root}/ticket_landing.parquet").repartition(3).write.parquet(
+        f"{folder}/ticket_landing.parquet")
+    gold = streams.stream_gold_upsert(spark, folder)
+    assert gold.count() == medallion.gold_tickets(spark, small_root).count()
