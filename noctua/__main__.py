@@ -13,9 +13,10 @@ import inspect
 import sys
 
 from noctua.plans import (dashboard, landing, medallion, model, notifications, profiling,
-                          reports, streams)
+                          reports, service, streams)
 
-_MODULES = [medallion, landing, dashboard, notifications, profiling, reports, model, streams]
+_MODULES = [medallion, landing, dashboard, notifications, profiling, reports, model, service,
+            streams]
 # Job names that differ from their function names.
 _ALIASES = {"build_silver": medallion.build_silver_table, "build_gold": medallion.build_gold_table}
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass, field, replace
 
 @dataclass(frozen=True)
 class NocConfig:
+    # Catalog of the namespaces below; None means the session's current one.
+    catalog: str | None = None
     # Namespaces (databases) of the three medallion layers.
     bronze_db: str = "bronze"
     silver_db: str = "silver"
@@ -43,8 +45,12 @@ class NocConfig:
         "gold": "Gold - per-ticket crew decision with sector statistics. Upstream: {silver}",
     })
 
+    def namespace(self, db: str) -> str:
+        """A database name with the catalog in front when one is set."""
+        return f"{self.catalog}.{db}" if self.catalog else db
+
     def qualified(self, layer: str) -> str:
-        """Fully qualified name of a layer table: ``db.table``."""
+        """Qualified name of a layer table: ``db.table``, after the catalog if one is set."""
         names = {
             "bronze": (self.bronze_db, self.bronze_table),
             "silver": (self.silver_db, self.silver_table),
@@ -55,7 +61,7 @@ class NocConfig:
             "metrics": (self.gold_db, self.metrics_table),
         }
         db, table = names[layer]
-        return f"{db}.{table}"
+        return f"{self.namespace(db)}.{table}"
 
     def comment(self, layer: str) -> str:
         return self.comments[layer].format(

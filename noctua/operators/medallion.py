@@ -29,16 +29,21 @@ def cast_bronze(landing: DataFrame, strict: bool = False,
     return landing.select(*[typed(name, kind, strict) for name, kind in BRONZE_COLUMNS], *keep)
 
 
-def quality_filter(bronze: DataFrame) -> DataFrame:
-    """Rows fit for analysis: a ticket id, a known technology, end not before
-    start, and non-negative power readings. A NULL in any tested column drops
+def fit_for_analysis() -> Column:
+    """Whether a bronze row has a ticket id, a known technology, an end not before
+    its start, and non-negative power readings. A NULL in any tested column fails
     the row; NaN compares above every number, as Spark orders it."""
-    return bronze.filter(
+    return F.coalesce(
         F.col("ticket").isNotNull()
         & F.col("tecnologia").isin("HFC", "GPON")
         & (F.col("hora_restablecimiento") >= F.col("hora_caida"))
         & (F.col("fuente_voltaje") >= 0)
-        & (F.col("fuente_amperaje") >= 0))
+        & (F.col("fuente_amperaje") >= 0), F.lit(False))
+
+
+def quality_filter(bronze: DataFrame) -> DataFrame:
+    """The bronze rows that are fit for analysis."""
+    return bronze.filter(fit_for_analysis())
 
 
 def affected_elements() -> Column:
@@ -68,12 +73,8 @@ def resolution_minutes() -> Column:
     return (seconds - F.pmod(seconds, F.lit(60))) / 60
 
 
-def build_silver(bronze: DataFrame, cfg: NocConfig = DEFAULT,
-                 keep: tuple[str, ...] = ()) -> DataFrame:
-    """Clean bronze tickets into the 35 silver columns; repeats are kept.
-
-    ``keep`` names extra columns passed through unchanged.
-    """
+def silver_columns(cfg: NocConfig = DEFAULT) -> dict[str, Column]:
+    """The silver columns by name, as expressions over a bronze row."""
     derived = {
         "elementos_afectados": affected_elements(),
         "impacto": normalize_severity("impacto"),
@@ -81,8 +82,17 @@ def build_silver(bronze: DataFrame, cfg: NocConfig = DEFAULT,
         "flag_en_bateria": battery_flag(cfg.battery_max_volts),
         "tiempo_resolucion_min": resolution_minutes().cast("int"),
     }
-    return quality_filter(bronze).select(
-        *[derived[c].alias(c) if c in derived else F.col(c) for c in SILVER_NAMES], *keep)
+    return {c: derived.get(c, F.col(c)) for c in SILVER_NAMES}
+
+
+def build_silver(bronze: DataFrame, cfg: NocConfig = DEFAULT,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean bronze tickets into the 35 silver columns; repeats are kept.
+
+    ``keep`` names extra columns passed through unchanged.
+    """
+    columns = silver_columns(cfg)
+    return quality_filter(bronze).select(*[columns[c].alias(c) for c in SILVER_NAMES], *keep)
 
 
 def recommend_action(min_nodes: int = 2) -> Column:

@@ -272,16 +272,21 @@ def model_metrics(pred: DataFrame, real: str = LABEL, predicted: str = "accion_p
         F.coalesce(F.avg("f1"), F.lit(0.0)).alias("f1_macro"))
 
 
-def explain_recommendation(scored: DataFrame, min_nodes: int = 2) -> DataFrame:
-    """Prediction with a justification listing the rule conditions that held."""
-    reason = F.concat_ws(
+def rule_conditions(min_nodes: int = 2) -> Column:
+    """The conditions of the decision rule that hold for a ticket, as one text."""
+    return F.concat_ws(
         " | ",
         F.when(F.col("falla_simultanea_nodo_arpon"), F.lit("FALLA_SIMULTANEA")),
         F.when(F.col("flag_en_bateria"), F.lit("EN_BATERIA")),
         F.when(F.col("nodos_sector_en_bateria") >= min_nodes,
                F.lit(f"NODOS_SECTOR_EN_BATERIA>={min_nodes}")),
         F.when(F.col("correlacion_grafica_monitoreo"), F.lit("CORRELACION_MONITOREO")))
-    return scored.select("ticket", "accion_predicha", "probabilidad", reason.alias("justificacion"))
+
+
+def explain_recommendation(scored: DataFrame, min_nodes: int = 2) -> DataFrame:
+    """Prediction with a justification listing the rule conditions that held."""
+    return scored.select("ticket", "accion_predicha", "probabilidad",
+                         rule_conditions(min_nodes).alias("justificacion"))
 
 
 def guard_wait(scored: DataFrame, threshold: float = 0.9) -> DataFrame:

@@ -12,9 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noctua.config import DEFAULT, NocConfig
 from noctua.functions.rounding import round_ratio
+from noctua.operators.medallion import fit_for_analysis, silver_columns
 from noctua.sources.tables import materialize
-from noctua.schema import ACTIONS, FLAG_FEATURES, PROFILE_NUMERIC, URGENT, WAIT
+from noctua.schema import (ACTIONS, FLAG_FEATURES, GOLD_NAMES, PROFILE_NUMERIC, SILVER_NAMES, URGENT,
+                           WAIT)
 
 HISTOGRAM_COLUMNS = [
     "clientes_afectados", "elementos_afectados", "tiempo_resolucion_min",
@@ -65,33 +68,37 @@ def duplicate_count(df: DataFrame) -> DataFrame:
                     .cast("long").alias("filas_repetidas")))
 
 
-def layer_profile(layers: dict[str, DataFrame]) -> DataFrame:
+def layer_profile(bronze: DataFrame, cfg: NocConfig = DEFAULT) -> DataFrame:
     """Rows, columns, distinct and repeated tickets and NULL cells per layer.
 
-    Each layer contributes only (layer, ticket, NULL cells of the row); the
-    tagged rows are unioned and aggregated per (layer, ticket) in one shuffle,
-    then per layer.
+    One read of bronze serves all layers. Silver keeps the bronze rows that are fit
+    for analysis, and gold keeps every silver row; the columns that gold adds are
+    never NULL. Rows are first combined per ticket, then per layer.
     """
-    parts, widths = [], {}
-    for name, df in layers.items():
-        nulls = reduce(lambda a, b: a + b,
-                       [F.col(c).isNull().cast("long") for c in df.columns])
-        parts.append(df.select(F.lit(name).alias("capa"), "ticket", nulls.alias("_nulls")))
-        widths[name] = len(df.columns)
-    tagged = reduce(DataFrame.unionByName, parts)
-    per_ticket = tagged.groupBy("capa", "ticket").agg(_rows().alias("_n"),
-                                                      F.sum("_nulls").alias("_nulls"))
-    width = F.lit(None).cast("int")
-    for name, n in widths.items():
-        width = F.when(F.col("capa") == name, F.lit(n)).otherwise(width)
-    order = F.array_position(F.array(*[F.lit(n) for n in widths]), F.col("capa"))
-    return (per_ticket.groupBy("capa")
-            .agg(F.sum("_n").cast("long").alias("filas"), _rows().alias("tickets_distintos"),
-                 F.sum("_nulls").cast("long").alias("celdas_nulas"))
-            .select("capa", "filas", width.alias("columnas"), "tickets_distintos",
+    silver = silver_columns(cfg)
+    cells = {"bronze": [F.col(c) for c in bronze.columns], "silver": list(silver.values()),
+             "gold": [silver[c] for c in GOLD_NAMES if c in silver]}
+    widths = {"bronze": len(bronze.columns), "silver": len(SILVER_NAMES), "gold": len(GOLD_NAMES)}
+    fit = {"bronze": F.lit(True), "silver": F.col("_fit"), "gold": F.col("_fit")}
+    nulls = {name: reduce(lambda a, b: a + b, [c.isNull().cast("long") for c in columns])
+             for name, columns in cells.items()}
+    rows = bronze.select("ticket", fit_for_analysis().alias("_fit"),
+                         *[n.alias(f"_{name}") for name, n in nulls.items()])
+    per_ticket = rows.groupBy("ticket").agg(*[
+        F.struct(F.count_if(fit[name]).alias("n"),
+                 F.sum(F.when(fit[name], F.col(f"_{name}"))).alias("nulls")).alias(name)
+        for name in cells])
+    totals = per_ticket.agg(*[
+        F.struct(F.lit(name).alias("capa"),
+                 F.coalesce(F.sum(f"{name}.n"), F.lit(0)).cast("long").alias("filas"),
+                 F.lit(widths[name]).alias("columnas"),
+                 F.count_if(F.col(f"{name}.n") > 0).alias("tickets_distintos"),
+                 F.sum(f"{name}.nulls").cast("long").alias("celdas_nulas")).alias(name)
+        for name in cells])
+    return (totals.select(F.inline(F.array(*cells))).where("filas > 0")
+            .select("capa", "filas", "columnas", "tickets_distintos",
                     (F.col("filas") - F.col("tickets_distintos")).alias("duplicados"),
-                    "celdas_nulas")
-            .orderBy(order))
+                    "celdas_nulas"))
 
 
 def class_imbalance(df: DataFrame, label: str = "accion_recomendada") -> DataFrame:
@@ -361,15 +368,15 @@ def element_history(silver: DataFrame) -> DataFrame:
             .orderBy("tecnologia", "elemento"))
 
 
-def consistency_checks(bronze: DataFrame, max_volts: float = 50.0) -> DataFrame:
-    """Rows breaking each quality or consistency rule (rules may overlap)."""
+def broken_rules(max_volts: float = 50.0) -> dict[str, Column]:
+    """For each quality or consistency rule, whether a bronze row breaks it."""
     tech = F.col("tecnologia")
     start, end = F.col("hora_caida"), F.col("hora_restablecimiento")
     volts, amps = F.col("fuente_voltaje"), F.col("fuente_amperaje")
     expected_battery = (tech == "HFC") & (volts > 0) & (volts < max_volts)
     flag = F.col("flag_en_bateria")
     differs = ~flag.eqNullSafe(expected_battery)
-    rules = {
+    return {
         "ticket_nulo": F.col("ticket").isNull(),
         "tecnologia_invalida": tech.isNull() | ~tech.isin("HFC", "GPON"),
         "fin_antes_de_inicio": start.isNull() | end.isNull() | (end < start),
@@ -381,6 +388,11 @@ def consistency_checks(bronze: DataFrame, max_volts: float = 50.0) -> DataFrame:
                                               | F.col("cmts").isNotNull()),
         "bateria_difiere": differs,
     }
+
+
+def consistency_checks(bronze: DataFrame, max_volts: float = 50.0) -> DataFrame:
+    """Rows breaking each quality or consistency rule (rules may overlap)."""
+    rules = broken_rules(max_volts)
     per_ticket = (bronze.groupBy("ticket")
                   .agg(_rows().alias("_n"),
                        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from noctua.config import DEFAULT, NocConfig
 from noctua.operators import kpi
-from noctua.plans.medallion import gold_tickets, silver_tickets
+from noctua.plans.medallion import gold_tickets, silver_tickets, stored_gold
+from noctua.sources.tables import ensure_layers, write_layer
 
 
 def action_distribution(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
@@ -95,3 +100,50 @@ def executive_summary_long(spark: SparkSession, root: str, cfg: NocConfig = DEFA
 def daily_fault_trend(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
     """Tickets per outage day and technology with a 7-day rolling mean."""
     return kpi.daily_fault_trend(silver_tickets(spark, root, cfg))
+
+
+#: Dashboard panels and the columns that identify a row of each.
+PANELS = {
+    "action_distribution": (kpi.action_distribution, ["accion_recomendada"]),
+    "actions_by_region": (kpi.actions_by_region, ["region", "accion_recomendada"]),
+    "actions_by_technology": (kpi.actions_by_technology, ["tecnologia", "accion_recomendada"]),
+    "recovery_by_region": (kpi.recovery_by_region, ["region"]),
+    "resolution_by_action": (kpi.resolution_by_action, ["accion_recomendada"]),
+    "resolution_by_technology": (kpi.resolution_by_technology, ["tecnologia"]),
+    "customers_by_region": (kpi.customers_by_region, ["region"]),
+    "notifications_by_region": (kpi.notifications_by_region, ["region"]),
+    "notification_reasons_by_region": (kpi.notification_reasons_by_region, ["region"]),
+    "top_sectors": (kpi.top_sectors, ["cable_padre"]),
+    "impact_distribution": (kpi.impact_distribution, ["impacto"]),
+    "urgency_distribution": (kpi.urgency_distribution, ["urgencia"]),
+    "battery_risk_by_region": (kpi.battery_risk_by_region, ["region"]),
+    "executive_summary": (kpi.executive_summary, []),
+}
+
+
+def _measures(panel: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """A panel's numbers as rows; approximate medians are left out."""
+    numbers = [f.name for f in panel.schema if isinstance(f.dataType, NumericType)
+               and f.name not in keys and f.name != "tiempo_mediana_min"]
+    key = [F.col(c) for c in keys] + [F.lit(None).cast("string")] * (2 - len(keys))
+    return panel.select(
+        F.lit(name).alias("panel"), key[0].alias("clave_1"), key[1].alias("clave_2"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("medida"), F.col(c).cast("double").alias("valor"))
+                           for c in numbers])))
+
+
+def refresh_dashboard(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Write every dashboard panel as a table from stored gold and return all its numbers.
+
+    Landing is read only when no gold table has been stored from ``root`` yet.
+    """
+    gold = stored_gold(spark, root, cfg)
+    ensure_layers(spark, cfg)
+    parts = []
+    for name, (panel, keys) in PANELS.items():
+        table = f"{cfg.namespace(cfg.gold_db)}.panel_{name}"
+        rows = (panel(gold, cfg.notify_min_customers) if name == "notification_reasons_by_region"
+                else panel(gold))
+        write_layer(rows, table, f"Dashboard panel. Upstream: {cfg.qualified('gold')}", cfg)
+        parts.append(_measures(spark.table(table), name, keys))
+    return reduce(DataFrame.unionByName, parts)

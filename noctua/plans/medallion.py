@@ -9,7 +9,11 @@ from noctua.config import DEFAULT, NocConfig
 from noctua.operators.medallion import build_gold, build_silver, cast_bronze
 from noctua.plans.queue_view import publish_queue_view
 from noctua.sources.landing import read_ticket_landing
-from noctua.sources.tables import ensure_layers, write_layer
+from noctua.sources.tables import (ensure_layers, set_table_property, table_property,
+                                   write_layer)
+
+#: Table property of gold that names the landing folder it was built from.
+LANDING_PROPERTY = "noctua.landing"
 
 
 def bronze_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
@@ -49,9 +53,19 @@ def build_gold_table(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -
     ensure_layers(spark, cfg)
     name = cfg.qualified("gold")
     write_layer(gold_tickets(spark, root, cfg), name, cfg.comment("gold"), cfg)
+    set_table_property(spark, name, LANDING_PROPERTY, root)
     return spark.table(name)
 
 
+def stored_gold(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """The gold table last stored from a landing folder; built first if there is none."""
+    name = cfg.qualified("gold")
+    if (spark.catalog.tableExists(name)
+            and table_property(spark, name, LANDING_PROPERTY) == root):
+        return spark.table(name)
+    return build_gold_table(spark, root, cfg)
+
+
 def layer_counts(layers: dict[str, DataFrame]) -> DataFrame:
     """One (capa, filas, columnas) row per layer, as a UNION ALL of counts."""
     parts = [df.agg(F.count(F.lit(1)).alias("filas"))
@@ -81,6 +95,7 @@ def run_medallion(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> D
                 cfg.comment("silver"), cfg)
     write_layer(build_gold(spark.table(silver_name), cfg), gold_name,
                 cfg.comment("gold"), cfg)
+    set_table_property(spark, gold_name, LANDING_PROPERTY, root)
     publish_queue_view(spark, cfg)
     return layer_counts({"bronze": spark.table(bronze_name),
                          "silver": spark.table(silver_name),

@@ -117,7 +117,7 @@ def record_sends(spark: SparkSession, queue: DataFrame, audit_name: str,
     depends on the audit table, so it must be fixed before the append.
     """
     at = sent_at_utc or utc_now_iso()
-    staging = f"{cfg.gold_db}._audit_staging"
+    staging = f"{cfg.namespace(cfg.gold_db)}._audit_staging"
     unsent = notify.unsent_notifications(queue, spark.table(audit_name))
     write_layer(notify.audit_records(unsent, at), staging, None, cfg)
     fresh = spark.table(staging)

@@ -21,9 +21,7 @@ def duplicate_count(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) ->
 
 def layer_profile(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
     """Rows, columns, distinct/repeated tickets and NULL cells of each layer."""
-    return profile.layer_profile({"bronze": bronze_tickets(spark, root, cfg),
-                                  "silver": silver_tickets(spark, root, cfg),
-                                  "gold": gold_tickets(spark, root, cfg)})
+    return profile.layer_profile(bronze_tickets(spark, root, cfg), cfg)
 
 
 def consistency_checks(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:

@@ -57,7 +57,7 @@ def ensure_layers(spark: SparkSession, cfg: NocConfig = DEFAULT) -> str:
     """
     for layer, db in (("bronze", cfg.bronze_db), ("silver", cfg.silver_db),
                       ("gold", cfg.gold_db)):
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {db} "
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {cfg.namespace(db)} "
                   f"COMMENT '{_LAYER_COMMENTS[layer]}'")
     landing = cfg.landing_dir or f"{warehouse_dir(spark)}/landing"
     make_dirs(spark, landing)
@@ -119,6 +119,16 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
     return spark.catalog.getTable(name).description
 
 
+def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{escaped}')")
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """Value of a table property; None when the table lacks it."""
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(key)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the cluster file system."""
     jvm = spark.sparkContext._jvm
