@@ -6,8 +6,8 @@ sets collide in many coordinates, so a pair of documents must share one of each
 document's rarest postings; frequent postings are skipped. In a posting list,
 documents are compared with the one that is most typical, not with each other.
 Only those that it doesn't tie together are compared further, and only if their
-sizes and the shingles that nobody shares with them leave room for enough
-similarity. Each link is confirmed on the full shingle sets.
+sizes, the shingles that nobody shares with them and short hashes of the others
+leave room for enough similarity. Each link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noctua.llm.graph import components
@@ -34,6 +34,9 @@ SIMILAR_PERCENT = 85
 #: Times that posting lists are compared with a typical member before what is
 #: left is compared in full.
 HUB_TURNS = 2
+#: Largest set whose short hashes go into the join of posting lists. Pairs with a
+#: larger set are all compared in full.
+BRIEF_SHINGLES = 1000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -130,6 +133,24 @@ def _reach(sets: DataFrame) -> DataFrame:
                                               - F.col("size")).alias("reach")))
 
 
+def _briefs(sets: DataFrame) -> DataFrame:
+    """Each set as distinct 16-bit hashes of its shingles; null for large sets."""
+    short = F.array_distinct(F.transform("shingles", lambda h: (h % (1 << 15)).cast("short")))
+    return sets.select("doc_id", F.when(F.size("shingles") <= BRIEF_SHINGLES, short).alias("brief"))
+
+
+def _may_link(size_a: str, brief_a: str, size_b: str, brief_b: str) -> Column:
+    """Whether two sets can be similar, judged by their short hashes.
+
+    Sets share at most as many shingles as short hashes, plus those that fell
+    together within a set. So no similar pair is ruled out.
+    """
+    merged = F.least(F.col(size_a) - F.size(brief_a), F.col(size_b) - F.size(brief_b))
+    shared = F.size(F.array_intersect(brief_a, brief_b)) + merged
+    enough = shared * (100 + SIMILAR_PERCENT) >= (F.col(size_a) + F.col(size_b)) * SIMILAR_PERCENT
+    return F.coalesce(enough, F.lit(True))
+
+
 def _similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) that collide often enough and whose full sets are similar."""
     side = lambda table, column, to: table.select(
@@ -186,7 +207,7 @@ def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
                      .select(F.least("doc_id", "hub").alias("a"),
                              F.greatest("doc_id", "hub").alias("b")).distinct())
         else:
-            pairs = _remaining_pairs(lists)
+            pairs = _remaining_pairs(lists.join(_briefs(sets), "doc_id"))
         found = _similar(pairs, classes, sets)
         links = materialize(found if links is None else links.union(found))
     return links if links is not None else classes.select(
@@ -201,9 +222,11 @@ def _remaining_pairs(lists: DataFrame) -> DataFrame:
     marked = lists.join(largest, "posting")
     strays = marked.where("component != largest").select(
         "posting", F.col("doc_id").alias("other"), F.col("component").alias("other_component"),
-        F.col("size").alias("other_size"), F.col("reach").alias("other_reach"))
+        F.col("size").alias("other_size"), F.col("reach").alias("other_reach"),
+        F.col("brief").alias("other_brief"))
     return (marked.join(strays, "posting").where("component != other_component")
             .where("size <= other_reach AND other_size <= reach")
+            .where(_may_link("size", "brief", "other_size", "other_brief"))
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
             .distinct())
 
