@@ -31,9 +31,6 @@ COORDINATES = 32
 MATCHES = 17
 #: Linked documents share this percentage of their shingles.
 SIMILAR_PERCENT = 85
-#: Times that posting lists are compared with a typical member before what is
-#: left is compared in full.
-HUB_TURNS = 2
 #: Largest set whose short hashes go into the join of posting lists. Pairs with a
 #: larger set are all compared in full.
 BRIEF_SHINGLES = 1000
@@ -165,10 +162,20 @@ def _similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame
             .where(both * 100 >= union * SIMILAR_PERCENT).select("a", "b"))
 
 
-def _with_components(postings: DataFrame, links: DataFrame | None) -> DataFrame:
+def _typical_pairs(postings: DataFrame) -> DataFrame:
+    """Pairs of each posting list's most typical member and its other members."""
+    order = F.struct("weight", -F.col("doc_id"), "doc_id", "size", "reach")
+    hubs = (postings.groupBy("posting").agg(F.max(order).alias("hub"))
+            .select("posting", F.col("hub.doc_id").alias("hub"), F.col("hub.size").alias("hub_size"),
+                    F.col("hub.reach").alias("hub_reach")))
+    return (postings.join(hubs, "posting").where("doc_id != hub")
+            .where("size <= hub_reach AND hub_size <= reach")
+            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+            .distinct())
+
+
+def _open_lists(postings: DataFrame, links: DataFrame) -> DataFrame:
     """Posting lists that still hold several components, with each member's component."""
-    if links is None:
-        return postings.withColumn("component", F.col("doc_id"))
     labelled = postings.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id",
                              "left").withColumn("component", F.coalesce("component", "doc_id"))
     split_lists = (labelled.groupBy("posting").agg(
@@ -186,32 +193,9 @@ def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
                        .mapInArrow(_sets, "doc_id long, shingles array<long>"))
     classes = classes.join(partners, "doc_id", "left_semi")
     postings = materialize(postings.join(_reach(sets), "doc_id"))
-    links, tested = None, None
-    for turn in range(HUB_TURNS + 1):
-        lists = materialize(_with_components(postings, links))
-        if lists.isEmpty():
-            break
-        order = F.struct("weight", -F.col("doc_id"), "doc_id", "component", "size", "reach")
-        if turn < HUB_TURNS:
-            open_members = lists if tested is None else lists.join(
-                tested, ["posting", "doc_id"], "left_anti")
-            hubs = materialize(open_members.groupBy("posting").agg(F.max(order).alias("hub"))
-                               .select("posting", "hub.doc_id", "hub.component", "hub.size", "hub.reach"))
-            tested = hubs.select("posting", "doc_id") if tested is None else tested.union(
-                hubs.select("posting", "doc_id"))
-            others = hubs.select("posting", F.col("doc_id").alias("hub"),
-                                 F.col("component").alias("hub_component"),
-                                 F.col("size").alias("hub_size"), F.col("reach").alias("hub_reach"))
-            pairs = (lists.join(others, "posting").where("component != hub_component")
-                     .where("size <= hub_reach AND hub_size <= reach")
-                     .select(F.least("doc_id", "hub").alias("a"),
-                             F.greatest("doc_id", "hub").alias("b")).distinct())
-        else:
-            pairs = _remaining_pairs(lists.join(_briefs(sets), "doc_id"))
-        found = _similar(pairs, classes, sets)
-        links = materialize(found if links is None else links.union(found))
-    return links if links is not None else classes.select(
-        F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    links = materialize(_similar(_typical_pairs(postings), classes, sets))
+    rest = _remaining_pairs(materialize(_open_lists(postings, links)).join(_briefs(sets), "doc_id"))
+    return materialize(links.union(_similar(rest, classes, sets)))
 
 
 def _remaining_pairs(lists: DataFrame) -> DataFrame:
