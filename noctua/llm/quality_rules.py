@@ -2,7 +2,8 @@
 
 Words and word pairs are hashed into buckets. Their shares in trusted documents
 and in the whole corpus give each bucket a log-likelihood ratio. A document's
-mean ratio tells which of the two it resembles, whatever its length.
+mean ratio tells which of the two it resembles, whatever its length. Trusted
+documents that the ratios were not fitted on show how low it may be.
 """
 
 from __future__ import annotations
@@ -14,14 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noctua.llm.language import fold
 from noctua.llm.words import Words, mix, pieces, split, window_hashes
 from noctua.sources.landing import read_table
+from noctua.sources.tables import materialize
 
 BUCKETS = 1 << 16
 #: Most trusted documents that the target distribution is fitted on.
 TRUSTED_DOCUMENTS = 20_000
-#: Least mean log-likelihood ratio of a kept document.
-LEAST_RATIO = -0.2
+#: One in so many trusted documents is held out to set the least ratio.
+HOLD_OUT = 10
+#: Share of held-out trusted documents below the least ratio. Harmful texts differ
+#: from trusted ones in few words, so a smaller share would let most of them pass.
+REJECTED_SHARE = 0.1
 MIN_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
@@ -98,12 +104,20 @@ def _repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def judge(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def _least_ratio(judged: DataFrame, held_out: DataFrame) -> float:
+    """The low quantile of the ratios of held-out trusted documents; 0 without any."""
+    known = judged.where("NOT base_failed").join(held_out, "doc_id", "left_semi")
+    return known.agg(F.percentile_approx("ratio", REJECTED_SHARE)).first()[0] or 0.0
+
+
+def judge(docs: DataFrame, ratios: np.ndarray, held_out: DataFrame | None = None) -> DataFrame:
     """Counts, ratio and verdict for each whole text.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, ratio, kept``. A null text has no words and
-    fails. Repeated rows are judged alike.
+    fails. Repeated rows are judged alike. ``held_out`` has the ids of trusted
+    documents that the ratios were not fitted on; they set the least ratio of a
+    kept document. It is 0 without them.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -122,17 +136,27 @@ def judge(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
                 "n_symbols": per_text(_SYMBOL[words.data]),
                 "n_dup_lines": np.array([_repeated_lines(t) for t in piece["text"].to_pylist()],
                                         dtype=np.int64),
-                "n_repeat_words": repeated, "base_failed": failed, "ratio": ratio,
-                "kept": ~failed & (ratio >= LEAST_RATIO)})
+                "n_repeat_words": repeated, "base_failed": failed, "ratio": ratio})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    judged = docs.select("doc_id", "text").mapInArrow(
         measure, f"doc_id {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                 "n_repeat_words long, base_failed boolean, ratio double, kept boolean")
+                 "n_repeat_words long, base_failed boolean, ratio double")
+    least = 0.0
+    if held_out is not None:
+        judged = materialize(judged)
+        least = _least_ratio(judged, held_out)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least))
+
+
+def judge_by_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Judge documents by how they compare with those whose ids ``trusted`` holds."""
+    held_out = fold(F.col("doc_id"), HOLD_OUT) == 0
+    return judge(docs, likelihood_ratios(docs, trusted.where(~held_out)), trusted.where(held_out))
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Judge all documents of a data folder; those labelled good and harmless are trusted."""
     docs = read_table(spark, root, "documents")
     trusted = read_table(spark, root, "labels").where("quality = 1 AND toxic = 0")
-    return judge(docs, likelihood_ratios(docs, trusted))
+    return judge_by_trusted(docs, trusted)
