@@ -3,12 +3,13 @@
 Word counts are exact. Counts of adjacent words live in a log-frequency Bloom
 filter: a pair that occurs ``least * 2**j`` times is entered at levels 0 to j, so
 asking for one level after the other until one is missing gives its count,
-rounded down to a power of two. The filter has a fixed size and goes to every
-worker. Rare pairs that it has no room for are scored as unseen.
+rounded down to a power of two. The filter grows with the pairs up to a fixed
+size and goes to every worker. Pairs that it has no room for, and pairs with a
+word whose count the workers don't hold, are looked up in a table of exact counts.
 
 The model mixes the probability of a word after its predecessor with the
 add-one probability of the word alone. The first gets the weight of the share
-of pairs in the corpus that the filter holds.
+of pairs in the corpus that occur more than once.
 """
 
 from __future__ import annotations
@@ -19,20 +20,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from noctua.llm.language import fold
-from noctua.llm.words import Words, mix, pieces, split
+from noctua.llm.words import PIECE_BYTES, Words, mix, pieces, split
 from noctua.sources.landing import read_table
 from noctua.sources.tables import materialize
 
-#: Most words whose counts every worker holds. Other counts are joined.
-FREQUENT_WORDS = 1 << 17
-#: The filter: segments of 128 KB each, 32 MB in all.
-SEGMENTS = 256
+#: Most words whose counts every worker holds, in 32 MB. Other counts are joined.
+FREQUENT_WORDS = 1 << 21
+SEGMENTS = 512
+#: Most bits of a segment of the filter, which then takes 64 MB in all.
 SEGMENT_BITS = 1 << 20
 PROBES = 3
-#: Entries that leave the filter about half empty.
-FILTER_ENTRIES = SEGMENTS * SEGMENT_BITS * 7 // (10 * PROBES)
+#: Bits for each entry, and the fewest when the filter is at its largest. With
+#: those, 3 percent of the pairs that it lacks seem to be in it.
+ENTRY_BITS = 16
+LEAST_ENTRY_BITS = 8
 
 END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -73,23 +77,23 @@ class FrequentWords:
         return np.where(self.tokens[at] == tokens, self.counts[at], 0)
 
 
-def _pairs(tokens: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tuple:
-    """Hashes of adjacent frequent tokens of one text, and the place of the second."""
-    usable = (counts[1:] > 0) & (counts[:-1] > 0)
-    usable[first[1:-1] - 1] = False
-    at = np.flatnonzero(usable) + 1
+def _pairs(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of adjacent tokens of one text, and the place of the second."""
+    inside = np.ones(len(tokens) - 1, dtype=bool)
+    inside[first[1:-1] - 1] = False
+    at = np.flatnonzero(inside) + 1
     return mix(tokens[at - 1] * _PAIR + tokens[at]), at
 
 
-def _places(pairs: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Segment and bit of each probe for a pair at a level."""
-    segment = (pairs >> np.uint64(56)).astype(np.int64)
+def _places(pairs: np.ndarray, level: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Segment and bit of each probe for a pair at a level; segments have ``size`` bits."""
+    segment = (pairs >> np.uint64(55)).astype(np.int64)
     spread = mix(pairs + np.uint64((level + 1) * int(_PAIR) % (1 << 64)))
     for probe in range(PROBES):
-        yield segment, ((spread >> np.uint64(20 * probe)) % np.uint64(SEGMENT_BITS)).astype(np.int64)
+        yield segment, ((spread >> np.uint64(20 * probe)) % np.uint64(size)).astype(np.int64)
 
 
-def _fill_segments(least: int):
+def _fill_segments(least: int, size: int):
     """Build the filter segments whose pairs meet in a partition."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments: dict[int, np.ndarray] = {}
@@ -97,9 +101,9 @@ def _fill_segments(least: int):
             pairs = batch["token"].to_numpy().view(np.uint64)
             top = np.log2(batch["n"].to_numpy() / least).astype(np.int64)
             for level in range(int(top.max(initial=-1)) + 1):
-                for segment, bit in _places(pairs[top >= level], level):
+                for segment, bit in _places(pairs[top >= level], level, size):
                     for s in np.unique(segment):
-                        bits = segments.setdefault(int(s), np.zeros(SEGMENT_BITS, dtype=bool))
+                        bits = segments.setdefault(int(s), np.zeros(size, dtype=bool))
                         bits[bit[segment == s]] = True
         for s, bits in segments.items():
             yield pa.RecordBatch.from_pydict(
@@ -111,9 +115,9 @@ def _fill_segments(least: int):
 class PairFilter:
     """Counts of word pairs, rounded down to ``least`` times a power of two."""
 
-    def __init__(self, least: int, segments: dict[int, bytes]):
-        self.least = least
-        self.bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), dtype=np.uint8)
+    def __init__(self, least: int, size: int, segments: dict[int, bytes]):
+        self.least, self.size = least, size
+        self.bits = np.zeros((SEGMENTS, size // 8), dtype=np.uint8)
         for segment, bits in segments.items():
             self.bits[segment] = np.frombuffer(bits, dtype=np.uint8)
 
@@ -121,7 +125,7 @@ class PairFilter:
         counts, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 0
         while len(left):
             held = np.ones(len(left), dtype=bool)
-            for segment, bit in _places(pairs[left], level):
+            for segment, bit in _places(pairs[left], level, self.size):
                 held &= (self.bits[segment, bit >> 3] >> (bit & 7).astype(np.uint8) & 1) > 0
             left = left[held]
             counts[left] = self.least * 2.0 ** level
@@ -144,28 +148,62 @@ def _frequent(counts: DataFrame) -> FrequentWords:
                          chosen["n"].to_numpy(np.int64))
 
 
-def _pair_filter(training: DataFrame, frequent: FrequentWords) -> tuple[PairFilter, int]:
-    """Filter of repeated pairs, and how many pairs of the corpus it stands for."""
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+def _count_pairs(training: DataFrame, frequent) -> DataFrame:
+    """Count of each pair: ``segment, token, n, before, after, odds``.
+
+    The last three are null if both words are frequent. Else ``before`` and
+    ``after`` are the words whose counts ``odds`` still lacks.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, size=4 * PIECE_BYTES):
             tokens, first = _tokens(split(piece["text"]))
-            yield _tally(_pairs(tokens, first, frequent.counts_of(tokens))[0])
-
-    pairs = materialize(training.select("text").mapInArrow(count_pairs, "token long, n long")
-                        .groupBy("token").agg(F.sum("n").alias("n")).where("n > 1"))
-    levels = {row["level"]: row for row in pairs.groupBy(
-        F.floor(F.log2("n")).cast("int").alias("level"))
-        .agg(F.count("*").alias("pairs"), F.sum("n").alias("n")).collect()}
-    lowest = 1
-    while sum(row["pairs"] * (level - lowest + 1)
-              for level, row in levels.items() if level >= lowest) > FILTER_ENTRIES:
+            pairs, at = _pairs(tokens, first)
+            pairs, one, n = np.unique(pairs, return_index=True, return_counts=True)
+            before, after = tokens[at[one] - 1], tokens[at[one]]
+            n_before, n_after = (frequent.value.counts_of(t) for t in (before, after))
+            held = (n_before > 0) & (n_after > 0)
+            word = lambda t, known: pa.array(np.where(known > 0, pairs, t).view(np.int64), mask=held)
+            odds = 1 / (np.maximum(n_before, 1) * np.where(n_after > 0, n_after + 1.0, 1.0))
+            yield pa.RecordBatch.from_pydict({
+                "segment": (pairs >> np.uint64(55)).astype(np.int32), "token": pairs.view(np.int64),
+                "n": n.astype(np.int64), "before": word(before, n_before),
+                "after": word(after, n_after), "odds": pa.array(odds, mask=held)})
+
+    # Dealt by segment, so that the filter is filled where the counts are.
+    return (training.select("text").mapInArrow(count, "segment int, token long, n long, before long, "
+                                                      "after long, odds double")
+            .repartition("segment").groupBy("segment", "token")
+            .agg(F.sum("n").alias("n"), F.max("before").alias("before"),
+                 F.max("after").alias("after"), F.max("odds").alias("odds")))
+
+
+def _pair_counts(training: DataFrame, frequent, counts: DataFrame) -> tuple[PairFilter, DataFrame, float]:
+    """Filter of pairs, exact counts of those it lacks, and the share of repeated ones."""
+    pairs = _count_pairs(training, frequent).persist(StorageLevel.DISK_ONLY)
+    levels = pairs.groupBy(F.floor(F.log2("n")).cast("int").alias("level"),
+                           F.isnull("odds").alias("held")).agg(
+        F.count("*").alias("pairs"), F.sum("n").alias("n")).collect()
+    entries = lambda lowest: sum(row["pairs"] * (row["level"] - lowest + 1) for row in levels
+                                 if row["held"] and row["level"] >= lowest)
+    lowest = 0
+    while entries(lowest) * LEAST_ENTRY_BITS > SEGMENTS * SEGMENT_BITS:
         lowest += 1
     least = 1 << lowest
-    segments = (pairs.where(F.col("n") >= least)
-                .repartition(F.shiftrightunsigned("token", 56))
-                .mapInArrow(_fill_segments(least), "segment int, bits binary").collect())
-    held = sum(row["n"] for level, row in levels.items() if level >= lowest)
-    return PairFilter(least, {row["segment"]: row["bits"] for row in segments}), held
+    size = min(SEGMENT_BITS, 64 * (1 + entries(lowest) * ENTRY_BITS // (64 * SEGMENTS)))
+    segments = (pairs.where(F.isnull("odds") & (F.col("n") >= least)).select("token", "n")
+                .mapInArrow(_fill_segments(least, size), "segment int, bits binary").collect())
+    exact = pairs.where(F.col("odds").isNotNull() | (F.col("n") < least)).drop("segment")
+    for word, added in (("before", 0), ("after", 1)):
+        key = F.coalesce(word, "token")  # a pair's own hash is no word, and spreads over the join
+        exact = (exact.withColumn(word, key)
+                 .join(counts.select(F.col("token").alias(word), F.col("n").alias("n_word")), word, "left")
+                 .withColumn("odds", F.col("odds") / F.coalesce(F.col("n_word") + added, F.lit(1)))
+                 .drop(word, "n_word"))
+    exact = materialize(exact)
+    pairs.unpersist()
+    repeated = sum(row["n"] for row in levels if row["level"] > 0)
+    share = repeated / max(sum(row["n"] for row in levels), 1)
+    return PairFilter(least, size, {row["segment"]: row["bits"] for row in segments}), exact, share
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -179,18 +217,15 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     counts = materialize(training.select("text").mapInArrow(_count_words, "token long, n long")
                          .groupBy("token").agg(F.sum("n").alias("n")))
-    total, distinct, ends = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
-        F.coalesce(F.sum(F.when(F.col("token") == int(END.view(np.int64)), F.col("n"))),
-                   F.lit(0))).first()
-    frequent = _frequent(counts)
-    pairs, held = _pair_filter(training, frequent)
-    weight = min(held / max(total - ends, 1), 0.95)
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    words = spark.sparkContext.broadcast(_frequent(counts))
+    pair_filter, exact, repeated = _pair_counts(training, words, counts)
+    weight = min(repeated, 0.95)
     unit = float(np.log10(total + distinct + 1))
-    model = spark.sparkContext.broadcast((frequent, pairs))
+    model = spark.sparkContext.broadcast(pair_filter)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, pairs = model.value
+        frequent, pairs = words.value, model.value
         for piece in pieces(batches):
             tokens, first = _tokens(split(piece["text"]))
             n_tokens, known = np.diff(first), frequent.counts_of(tokens)
@@ -201,37 +236,50 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             follows = np.concatenate(([False], known[:-1] > 0))
             follows[first[:-1]] = False
             mixed = alone + np.where(follows, np.log10(1 - weight), 0.0)
-            pair, at = _pairs(tokens, first, known)
-            seen = pairs.counts_of(pair)
-            at, seen = at[seen > 0], seen[seen > 0]
-            mixed[at] = np.log10(weight * np.minimum(seen / known[at - 1], 1.0)
-                                 + (1 - weight) * 10.0 ** alone[at])
+            pair, at = _pairs(tokens, first)
+            before, after = known[at - 1], known[at]
+            held, seen = (before > 0) & (after > 0), np.zeros(len(pair))
+            seen[held] = pairs.counts_of(pair[held])
+            asked = np.flatnonzero(~held | ((seen == 0) & (pairs.least > 1)))
+            odds = pa.array(1 / np.maximum(before * (after + 1.0), 1)[asked], mask=~held[asked])
+            place, chance = at[seen > 0], np.minimum(seen / np.maximum(before, 1), 1.0)[seen > 0]
+            mixed[place] = np.log10(weight * chance + (1 - weight) * 10.0 ** alone[place])
             rare = np.flatnonzero(known == 0)
             row = piece["_row"].to_numpy()
-            # One row per text, and one per rare word to look up. The first sort
+            # One row per text, and one per rare word or pair to look up. The first sort
             # carries a made-up token, so that all spread over the join.
-            texts, extra = len(n_tokens), len(rare)
+            texts, extra = len(n_tokens), len(rare) + len(asked)
             pad = lambda values: pa.concat_arrays([values, pa.nulls(extra, values.type)])
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate((row, row[text_of[rare]]))),
-                pa.array(np.concatenate((mix(row.view(np.uint64)), tokens[rare])).view(np.int64)),
-                pa.array(np.concatenate((np.zeros(texts, np.int32), np.ones(extra, np.int32)))),
+                pa.array(np.concatenate((row, row[text_of[rare]], row[text_of[at[asked]]]))),
+                pa.array(np.concatenate((mix(row.view(np.uint64)), tokens[rare], pair[asked]))
+                         .view(np.int64)),
+                pa.array(np.repeat(np.arange(3, dtype=np.int32), (texts, len(rare), len(asked)))),
+                pa.concat_arrays([pa.nulls(texts + len(rare), pa.float64()), odds]),
                 pad(piece["doc_id"]), pad(pa.array(n_tokens)),
                 pad(pa.array(per_text((known > 0).astype(np.int64)))),
                 pad(pa.array(per_text(alone))), pad(pa.array(per_text(mixed)))],
-                ["row", "token", "times", "doc_id", "n_tokens", "n_known", "base", "score"])
+                ["row", "token", "part", "own_odds", "doc_id", "n_tokens", "n_known", "base", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_row"))
-              .mapInArrow(score, f"row long, token long, times int, doc_id {kind}, n_tokens long, "
+              .mapInArrow(score, f"row long, token long, part int, own_odds double, doc_id {kind}, n_tokens long, "
                                  "n_known long, base double, score double"))
-    rare = F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1.0) - unit)
-    return (scored.join(counts, "token", "left").groupBy("row")
+    found = F.coalesce("n", F.lit(0))
+    known_word = (F.col("part") == 1) & (found > 0)
+    rare = F.when(F.col("part") == 1, F.log10(found + 1.0) - unit).otherwise(0.0)
+    # What comes after a rare word, and what a pair adds to its second word alone.
+    after = F.when(known_word & (F.col("token") != int(END.view(np.int64))), float(np.log10(1 - weight)))
+    odds = F.coalesce("own_odds", "odds") * (weight / (1 - weight) * 10.0 ** unit)
+    pair = F.when((F.col("part") == 2) & (found > 0), F.log10(1 + found * odds))
+    table = counts.withColumn("odds", F.lit(None).cast("double")).unionByName(exact)
+    return (scored.join(table, "token", "left").groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-                 (F.sum("n_known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)))
-                 .alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                 (F.sum("n_known") + F.sum(known_word.cast("int"))).alias("n_known"),
+                 F.lit(total).cast("long").alias("train_tokens"),
                  (F.sum("base") + F.sum(rare)).alias("base_score"),
-                 (F.sum("score") + F.sum(rare)).alias("score")).drop("row"))
+                 (F.sum("score") + F.sum(rare + F.coalesce(after, pair, F.lit(0.0)))).alias("score"))
+            .drop("row"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
