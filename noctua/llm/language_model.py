@@ -27,8 +27,8 @@ from noctua.llm.words import PIECE_BYTES, Words, mix, pieces, split
 from noctua.sources.landing import read_table
 from noctua.sources.tables import materialize
 
-#: Most words whose counts every worker holds, in 32 MB. Other counts are joined.
-FREQUENT_WORDS = 1 << 21
+#: Most words whose counts every worker holds, in 16 MB. Other counts are joined.
+FREQUENT_WORDS = 1 << 20
 SEGMENTS = 512
 #: Most bits of a segment of the filter, which then takes 64 MB in all.
 SEGMENT_BITS = 1 << 20
@@ -143,9 +143,8 @@ def _frequent(counts: DataFrame) -> FrequentWords:
         if room < 0:
             break
         least = row["c"]
-    chosen = counts.where(like >= F.lit(least)).toPandas()
-    return FrequentWords(chosen["token"].to_numpy(np.int64).view(np.uint64),
-                         chosen["n"].to_numpy(np.int64))
+    chosen = counts.where(like >= F.lit(least)).toArrow()
+    return FrequentWords(chosen["token"].to_numpy().view(np.uint64), chosen["n"].to_numpy())
 
 
 def _count_pairs(training: DataFrame, frequent) -> DataFrame:
