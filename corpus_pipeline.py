@@ -18,6 +18,9 @@ from noctua.llm.suffix_duplicates import drop_copied_passages
 from noctua.sources.landing import read_table
 from noctua.sources.tables import checkpoint_root
 
+#: Documents that share this percentage of their shingles count as near duplicates.
+SIMILAR_PERCENT = 80
+
 
 def _recount(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` in line with texts that a stage has changed."""
@@ -34,7 +37,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, SIMILAR_PERCENT)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

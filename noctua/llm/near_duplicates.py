@@ -12,6 +12,7 @@ leave room for enough similarity. Each link is confirmed on the full shingle set
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +27,9 @@ from noctua.sources.tables import materialize
 
 SHINGLE_WORDS = 5
 COORDINATES = 32
-#: Least number of equal coordinates of a candidate pair. Two sets of the least
-#: similarity below fall short of it once in 100,000 cases.
-MATCHES = 17
-#: Linked documents share this percentage of their shingles.
+#: How often two sets of the least similarity may collide too rarely to be compared.
+MISSED = 1e-5
+#: Linked documents share this percentage of their shingles, unless told otherwise.
 SIMILAR_PERCENT = 85
 #: Largest set whose short hashes go into the join of posting lists. Pairs with a
 #: larger set are all compared in full.
@@ -38,6 +38,21 @@ BRIEF_SHINGLES = 1000
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def least_matches(percent: int) -> int:
+    """Least number of equal coordinates of a candidate pair.
+
+    Two sets that share ``percent`` of their shingles fall short of it in no more
+    than ``MISSED`` of all cases.
+    """
+    p, short, matches = percent / 100, 0.0, 0
+    while matches < COORDINATES:
+        short += math.comb(COORDINATES, matches) * p ** matches * (1 - p) ** (COORDINATES - matches)
+        if short > MISSED:
+            break
+        matches += 1
+    return max(matches, 1)
+
+
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles and their texts, in text order.
 
@@ -95,11 +110,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "shingles"])
 
 
-def _postings(classes: DataFrame) -> DataFrame:
+def _postings(classes: DataFrame, matches: int) -> DataFrame:
     """Rarest postings of each class that may have a partner: (doc_id, posting, weight).
 
-    Only postings of two or more classes count, and a class needs ``MATCHES`` of
-    them. Leaving out its ``MATCHES - 1`` most frequent ones keeps at least one
+    Only postings of two or more classes count, and a class needs ``matches`` of
+    them. Leaving out its ``matches - 1`` most frequent ones keeps at least one
     in common with every partner. ``weight`` tells how typical a class is.
     """
     posted = classes.select("doc_id", F.posexplode("signature").alias("i", "value")).select(
@@ -108,13 +123,13 @@ def _postings(classes: DataFrame) -> DataFrame:
     rarest = F.sort_array(F.collect_list(F.struct("n", "posting")))
     return (posted.join(shared, "posting").groupBy("doc_id")
             .agg(rarest.alias("own"), F.sum("n").alias("weight"))
-            .where(F.size("own") >= MATCHES)
+            .where(F.size("own") >= matches)
             .select("doc_id", "weight", F.explode(
-                F.slice("own", F.lit(1), F.size("own") - MATCHES + 1)).alias("p"))
+                F.slice("own", F.lit(1), F.size("own") - matches + 1)).alias("p"))
             .select("doc_id", "weight", F.col("p.posting").alias("posting")))
 
 
-def _reach(sets: DataFrame) -> DataFrame:
+def _reach(sets: DataFrame, percent: int) -> DataFrame:
     """Size of each set and of the largest set it can be similar to.
 
     Shingles that no other set has can't be shared. With ``s`` shared ones, the
@@ -126,8 +141,7 @@ def _reach(sets: DataFrame) -> DataFrame:
     size = F.size("shingles").cast("long")
     shared = F.col("size") - F.coalesce("own", F.lit(0))
     return (sets.select("doc_id", size.alias("size")).join(own, "doc_id", "left")
-            .select("doc_id", "size", F.floor(shared * (100 + SIMILAR_PERCENT) / SIMILAR_PERCENT + 1e-6
-                                              - F.col("size")).alias("reach")))
+            .select("doc_id", "size", F.floor(shared * (100 + percent) / percent + 1e-6 - F.col("size")).alias("reach")))
 
 
 def _briefs(sets: DataFrame) -> DataFrame:
@@ -136,7 +150,7 @@ def _briefs(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", F.when(F.size("shingles") <= BRIEF_SHINGLES, short).alias("brief"))
 
 
-def _may_link(size_a: str, brief_a: str, size_b: str, brief_b: str) -> Column:
+def _may_link(size_a: str, brief_a: str, size_b: str, brief_b: str, percent: int) -> Column:
     """Whether two sets can be similar, judged by their short hashes.
 
     Sets share at most as many shingles as short hashes, plus those that fell
@@ -144,11 +158,11 @@ def _may_link(size_a: str, brief_a: str, size_b: str, brief_b: str) -> Column:
     """
     merged = F.least(F.col(size_a) - F.size(brief_a), F.col(size_b) - F.size(brief_b))
     shared = F.size(F.array_intersect(brief_a, brief_b)) + merged
-    enough = shared * (100 + SIMILAR_PERCENT) >= (F.col(size_a) + F.col(size_b)) * SIMILAR_PERCENT
+    enough = shared * (100 + percent) >= (F.col(size_a) + F.col(size_b)) * percent
     return F.coalesce(enough, F.lit(True))
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that collide often enough and whose full sets are similar."""
     side = lambda table, column, to: table.select(
         F.col("doc_id").alias(to), F.col(column).alias(f"{column}_{to}"))
@@ -157,9 +171,9 @@ def _similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - both
     return (pairs.join(side(classes, "signature", "a"), "a")
-            .join(side(classes, "signature", "b"), "b").where(equal >= MATCHES).select("a", "b")
+            .join(side(classes, "signature", "b"), "b").where(equal >= least_matches(percent)).select("a", "b")
             .join(side(sets, "shingles", "a"), "a").join(side(sets, "shingles", "b"), "b")
-            .where(both * 100 >= union * SIMILAR_PERCENT).select("a", "b"))
+            .where(both * 100 >= union * percent).select("a", "b"))
 
 
 def _typical_pairs(postings: DataFrame) -> DataFrame:
@@ -184,21 +198,22 @@ def _open_lists(postings: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.join(split_lists, "posting")
 
 
-def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
+def class_links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) that join all similar classes, directly or by others."""
-    postings = materialize(_postings(classes))
+    postings = materialize(_postings(classes, least_matches(percent)))
     partners = postings.select("doc_id").distinct()
     sets = materialize(docs.select("doc_id", "text").join(partners, "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"])
                        .mapInArrow(_sets, "doc_id long, shingles array<long>"))
     classes = classes.join(partners, "doc_id", "left_semi")
-    postings = materialize(postings.join(_reach(sets), "doc_id"))
-    links = materialize(_similar(_typical_pairs(postings), classes, sets))
-    rest = _remaining_pairs(materialize(_open_lists(postings, links)).join(_briefs(sets), "doc_id"))
-    return materialize(links.union(_similar(rest, classes, sets)))
+    postings = materialize(postings.join(_reach(sets, percent), "doc_id"))
+    links = materialize(_similar(_typical_pairs(postings), classes, sets, percent))
+    lists = materialize(_open_lists(postings, links)).join(_briefs(sets), "doc_id")
+    rest = _remaining_pairs(lists, percent)
+    return materialize(links.union(_similar(rest, classes, sets, percent)))
 
 
-def _remaining_pairs(lists: DataFrame) -> DataFrame:
+def _remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components in a list that can still be similar."""
     sizes = lists.groupBy("posting", "component").count()
     largest = sizes.groupBy("posting").agg(
@@ -210,16 +225,16 @@ def _remaining_pairs(lists: DataFrame) -> DataFrame:
         F.col("brief").alias("other_brief"))
     return (marked.join(strays, "posting").where("component != other_component")
             .where("size <= other_reach AND other_size <= reach")
-            .where(_may_link("size", "brief", "other_size", "other_brief"))
+            .where(_may_link("size", "brief", "other_size", "other_brief", percent))
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
             .distinct())
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group of every document: ``doc_id, n_shingles, component_id, kept``.
 
-    Shingles are five lower-cased words; linked documents share at least 85
-    percent of them. ``component_id`` is the least id that links reach, and that
+    Shingles are five lower-cased words; linked documents share at least
+    ``percent`` of them. ``component_id`` is the least id that links reach, and that
     document is ``kept``. A text without words is linked with nothing. Rows
     that repeat an id share its group. A row without an id is kept, without a
     group. Returns one row per row of ``docs``.
@@ -231,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                           .groupBy("digest", "n_shingles")
                           .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
                           .select("digest", "first.doc_id", "first.signature"))
-    groups = components(class_links(classes, docs))
+    groups = components(class_links(classes, docs, percent))
     component = (classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                  .select("digest", F.coalesce("component", "doc_id").alias("component_id")))
     found = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
@@ -240,9 +255,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     F.coalesce(found == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Documents without the later members of each group, columns unchanged."""
-    later = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
+    later = near_duplicate_groups(docs, percent).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -65,16 +65,17 @@ def test_later_copies(docs, texts):
     assert got == kept_words(texts, 50, order.get)
 
 
-def test_near_duplicate_groups(docs, texts):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicate_groups(docs, texts, percent):
     sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))}
             for i, w in ((i, WORD.findall(t)) for i, t in texts.items())}
     group = {i: i for i in sets}
     for a in sets:
         for b in range(a):
-            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    got = near_duplicates.near_duplicate_groups(docs).collect()
+    got = near_duplicates.near_duplicate_groups(docs, percent).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == group
 
 
