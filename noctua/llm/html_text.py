@@ -58,6 +58,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 #: Elements that may be left open, so their end says nothing about what they hold.
 _LOOSE = set("p li dt dd tr td th thead tbody tfoot option".split())
 _ARTICLE = {"article", "main"}
+#: The first of each shows where a page has its article, so names around it are layout.
+_LANDMARKS = {"article", "main", "h1"}
 _FURNITURE = set("nav header footer aside form button menu dialog".split())
 _FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|"
@@ -67,23 +69,29 @@ _FURNITURE_NAME = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _FURNITURE:
-        return not (tag == "header" and in_article)  # an article's own header has its headline
+def _is_furniture(tag: str, in_article: bool) -> bool:
+    # An article's own header has its headline.
+    return tag in _FURNITURE and not (tag == "header" and in_article)
+
+
+def _has_furniture_name(tag: str, attributes: str) -> bool:
+    if tag in _FURNITURE or tag in ("html", "body"):
+        return False
     return any(_FURNITURE_NAME.search("".join(m)) for m in _NAMES.findall(attributes))
 
 
 def text_blocks(page: str | None) -> list[tuple[str, float, bool, bool]]:
     """Blocks of a page in order: text, link density, in an article, in furniture."""
-    blocks, parts, open_tags = [], [], []  # open_tags: (tag, in article, in furniture)
+    blocks, parts, open_tags = [], [], [("", 0)]  # open_tags: (tag, place in elements)
+    # Each with its parent, in an article, in a furniture element, has a furniture name.
+    elements, landmarks = [[0, False, False, False]], set(_LANDMARKS)
     linked, position, page = False, 0, page or ""
 
     def close_block() -> None:
         text = " ".join("".join(p for p, _ in parts).split())
         if text:
             links = len(" ".join("".join(p for p, is_link in parts if is_link).split()))
-            article, furniture = open_tags[-1][1:] if open_tags else (False, False)
-            blocks.append((text, links / len(text), article, furniture))
+            blocks.append((text, links / len(text), open_tags[-1][1]))
         parts.clear()
 
     for token in _TOKEN.finditer(page):
@@ -103,15 +111,26 @@ def text_blocks(page: str | None) -> list[tuple[str, float, bool, bool]]:
         if tag in _VOID or tag in _LOOSE or tag in _INLINE:
             continue
         if not end:
-            article, furniture = open_tags[-1][1:] if open_tags else (False, False)
-            open_tags.append((tag, article or tag in _ARTICLE,
-                              furniture or _is_furniture(tag, attributes, article)))
-        elif any(tag == t for t, _, _ in open_tags):
+            parent = open_tags[-1][1]
+            _, article, furniture, _ = elements[parent]
+            furniture, named = (furniture or _is_furniture(tag, article),
+                                _has_furniture_name(tag, attributes))
+            open_tags.append((tag, len(elements)))
+            elements.append([parent, article or tag in _ARTICLE, furniture, named])
+            if tag in landmarks and not furniture and not named:
+                landmarks.remove(tag)
+                while parent:
+                    elements[parent][3] = False
+                    parent = elements[parent][0]
+        elif any(tag == t for t, _ in open_tags):
             while open_tags.pop()[0] != tag:
                 pass
     parts.append((html.unescape(page[position:]), linked))
     close_block()
-    return blocks
+    inside = [False]
+    for parent, _, furniture, named in elements[1:]:
+        inside.append(furniture or named or inside[parent])
+    return [(text, links, elements[at][1], inside[at]) for text, links, at in blocks]
 
 
 def train_tree(spark: SparkSession):

@@ -121,6 +121,20 @@ def test_held_out_accuracy(spark, mid_root):
     assert sum(r["predicted"] == labels[r["doc_id"]] for r in scored) > 0.93 * len(scored)
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'>{}</body>",
+    "<body><div class='content no-sidebar'><article>{}</article></div></body>",
+    "<div class='header'><h1>Site</h1></div><div id='nav-page'><main>{}</main></div>",
+    "<div class='widget'><h1>Title</h1>{}</div>"])
+def test_layout_names_around_an_article(spark, page):
+    article = f"<p>{'Some words of the article. ' * 12}<p>{'More of its words. ' * 12}"
+    page = page.format(article) + ("<div class='related'><article>Another story</article></div>"
+                                   if "<article>" in page else "<div class='sidebar'>Aside</div>")
+    text = html_text.main_text(page, html_text.train_tree(spark))
+    assert "Some words of the article." in text and "More of its words." in text
+    assert "Another story" not in text and "Aside" not in text
+
+
 def test_article_text(spark):
     page = ("<header><a href=/>Home</a></header><div class='cookie-notice'>We use cookies</div><main>"
             "<h1>Big <b>news</b></h1><p>One&nbsp;two.<p title='a > b'>Caf&eacute; 3 < 4"
