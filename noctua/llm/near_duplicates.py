@@ -159,7 +159,8 @@ def _may_link(size_a: str, brief_a: str, size_b: str, brief_b: str, percent: int
     merged = F.least(F.col(size_a) - F.size(brief_a), F.col(size_b) - F.size(brief_b))
     shared = F.size(F.array_intersect(brief_a, brief_b)) + merged
     enough = shared * (100 + percent) >= (F.col(size_a) + F.col(size_b)) * percent
-    return F.coalesce(enough, F.lit(True))
+    # The size of null is -1 without ANSI mode, so sets without short hashes come first.
+    return F.when(F.isnull(brief_a) | F.isnull(brief_b), True).otherwise(enough)
 
 
 def _similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
