@@ -114,8 +114,21 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix((total[size:] - total[:-size]) * _powers(_inverse(_WORD_BASE), n)[:n - size + 1])
 
 
-def split(texts: pa.Array) -> Words:
-    """Find the words of a text column; a null text has none."""
+def alphabet(plain: bytes) -> np.ndarray:
+    """Table for ``split`` under which words are runs of lower-cased ``plain`` and
+    non-ASCII bytes, and all other bytes part them."""
+    table = np.full(256, 0x20, dtype=np.uint8)
+    table[0x80:] = np.arange(0x80, 0x100)
+    for byte in plain:
+        table[byte] = ord(chr(byte).lower())
+    return table
+
+
+def split(texts: pa.Array, read_as: np.ndarray | None = None) -> Words:
+    """Find the words of a text column; a null text has none.
+
+    ``read_as`` replaces every byte by the one that it gives for it first.
+    """
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
@@ -123,6 +136,7 @@ def split(texts: pa.Array) -> Words:
     bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]] if data and len(data) else (
         np.empty(0, dtype=np.uint8))
+    raw = raw if read_as is None else read_as[raw]
     bounds = bounds - bounds[0]
     inside = np.zeros(len(raw) + 1, dtype=bool)
     inside[:-1] = ~_SPACE[raw]
