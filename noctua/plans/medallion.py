@@ -9,11 +9,7 @@ from noctua.config import DEFAULT, NocConfig
 from noctua.operators.medallion import build_gold, build_silver, cast_bronze
 from noctua.plans.queue_view import publish_queue_view
 from noctua.sources.landing import read_ticket_landing
-from noctua.sources.tables import (ensure_layers, set_table_property, table_property,
-                                   write_layer)
-
-#: Table property of gold that names the landing folder it was built from.
-LANDING_PROPERTY = "noctua.landing"
+from noctua.sources.tables import ensure_layers, latest_copy, read_layer, write_layer
 
 
 def bronze_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
@@ -52,18 +48,14 @@ def build_gold_table(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -
     replacing the gold table; returns the table."""
     ensure_layers(spark, cfg)
     name = cfg.qualified("gold")
-    write_layer(gold_tickets(spark, root, cfg), name, cfg.comment("gold"), cfg)
-    set_table_property(spark, name, LANDING_PROPERTY, root)
+    write_layer(gold_tickets(spark, root, cfg), name, cfg.comment("gold"), cfg, source=root)
     return spark.table(name)
 
 
 def stored_gold(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
-    """The gold table last stored from a landing folder; built first if there is none."""
-    name = cfg.qualified("gold")
-    if (spark.catalog.tableExists(name)
-            and table_property(spark, name, LANDING_PROPERTY) == root):
-        return spark.table(name)
-    return build_gold_table(spark, root, cfg)
+    """Gold as last stored from a landing folder, by any session; built first if there is none."""
+    stored = latest_copy(spark, cfg.qualified("gold"), root, cfg)
+    return build_gold_table(spark, root, cfg) if stored is None else stored
 
 
 def layer_counts(layers: dict[str, DataFrame]) -> DataFrame:
@@ -88,15 +80,10 @@ def run_medallion(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> D
     schema, so a rerun over the same input leaves identical tables.
     """
     ensure_layers(spark, cfg)
-    bronze_name, silver_name, gold_name = (
-        cfg.qualified("bronze"), cfg.qualified("silver"), cfg.qualified("gold"))
-    write_layer(bronze_tickets(spark, root, cfg), bronze_name, cfg.comment("bronze"), cfg)
-    write_layer(build_silver(spark.table(bronze_name), cfg), silver_name,
+    write_layer(bronze_tickets(spark, root, cfg), cfg.qualified("bronze"), cfg.comment("bronze"), cfg)
+    write_layer(build_silver(read_layer(spark, "bronze", cfg), cfg), cfg.qualified("silver"),
                 cfg.comment("silver"), cfg)
-    write_layer(build_gold(spark.table(silver_name), cfg), gold_name,
-                cfg.comment("gold"), cfg)
-    set_table_property(spark, gold_name, LANDING_PROPERTY, root)
+    write_layer(build_gold(read_layer(spark, "silver", cfg), cfg), cfg.qualified("gold"),
+                cfg.comment("gold"), cfg, source=root)
     publish_queue_view(spark, cfg)
-    return layer_counts({"bronze": spark.table(bronze_name),
-                         "silver": spark.table(silver_name),
-                         "gold": spark.table(gold_name)})
+    return layer_counts({layer: read_layer(spark, layer, cfg) for layer in ("bronze", "silver", "gold")})

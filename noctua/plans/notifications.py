@@ -1,18 +1,16 @@
 """Notification jobs: the queue view, its summaries and the send cycle.
 
-The send log (audit table) starts from the ``send_audit`` table of the data
-folder. Sends are recorded before a job returns, and the outbox of a run is
-written before its audit records are derived from it, so a rerun against the
-updated log finds nothing left to send.
+The send log starts from the ``send_audit`` table of the data folder. Sends are
+recorded before a job returns, so a rerun against the updated log finds nothing left
+to send.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from noctua.config import DEFAULT, NocConfig
 from noctua.operators import notify
@@ -20,7 +18,8 @@ from noctua.plans.medallion import build_gold_table, gold_tickets
 from noctua.plans.queue_view import publish_queue_view
 from noctua.schema import AUDIT_NAMES
 from noctua.sources.landing import read_table
-from noctua.sources.tables import append_table, ensure_layers, known_table, write_layer
+from noctua.sources.send_log import open_log, read_log, write_run
+from noctua.sources.tables import ensure_layers, materialize, write_layer
 
 
 def queue_from_landing(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
@@ -84,18 +83,14 @@ def unsent_notifications(spark: SparkSession, root: str, cfg: NocConfig = DEFAUL
     return notify.unsent_notifications(_queue_rows(spark, root, cfg), given_audit(spark, root))
 
 
-def load_audit_log(spark: SparkSession, root: str, job: str, cfg: NocConfig = DEFAULT) -> str:
-    """Name of the audit table of a job over one data folder.
+def open_send_log(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
+                  log: str = "envios") -> str:
+    """Folder of the send log over a data folder, which starts from the log shipped in it.
 
-    It starts from the folder's send log when it is first used. Later runs only
-    append to it, so nothing is sent twice.
+    All jobs share one log unless they are given the name of another, so a ticket that
+    one of them has sent is skipped by the others.
     """
-    ensure_layers(spark, cfg)
-    folder = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    name = f"{cfg.qualified('audit')}_{job}_{folder}"
-    if not known_table(spark, name, cfg):
-        append_table(given_audit(spark, root), name, cfg)
-    return name
+    return open_log(spark, root, given_audit(spark, root), cfg, log)
 
 
 def utc_now_iso() -> str:
@@ -103,52 +98,25 @@ def utc_now_iso() -> str:
 
 
 def append_send_audit(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
-                      sent_at_utc: str | None = None) -> DataFrame:
+                      sent_at_utc: str | None = None, log: str = "envios") -> DataFrame:
     """Log one send per unsent queued ticket and return the appended records."""
-    audit_name = load_audit_log(spark, root, "log", cfg)
-    return record_sends(spark, _queue_rows(spark, root, cfg), audit_name, cfg, sent_at_utc)
-
-
-def record_sends(spark: SparkSession, queue: DataFrame, audit_name: str,
-                 cfg: NocConfig = DEFAULT, sent_at_utc: str | None = None) -> DataFrame:
-    """Append audit records for the unsent tickets of ``queue``.
-
-    The new records are materialised in a staging table first: the unsent set
-    depends on the audit table, so it must be fixed before the append.
-    """
-    at = sent_at_utc or utc_now_iso()
-    staging = f"{cfg.namespace(cfg.gold_db)}._audit_staging"
-    unsent = notify.unsent_notifications(queue, spark.table(audit_name))
-    write_layer(notify.audit_records(unsent, at), staging, None, cfg)
-    fresh = spark.table(staging)
-    append_table(fresh, audit_name, cfg)
-    return fresh
+    folder = open_send_log(spark, root, cfg, log)
+    unsent = notify.unsent_notifications(_queue_rows(spark, root, cfg), read_log(spark, folder))
+    return write_run(notify.audit_records(unsent, sent_at_utc or utc_now_iso()), folder, uuid.uuid4().hex)
 
 
 def send_unsent_notifications(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
-                              sent_at_utc: str | None = None) -> DataFrame:
-    """One batch cycle: queue -> skip already-sent tickets -> outbox -> audit."""
-    audit_name = load_audit_log(spark, root, "send", cfg)
-    return send_cycle(spark, _queue_rows(spark, root, cfg), audit_name, cfg, sent_at_utc)
-
+                              sent_at_utc: str | None = None, log: str = "envios") -> DataFrame:
+    """One batch cycle: queue -> skip already-sent tickets -> outbox -> audit.
 
-def send_cycle(spark: SparkSession, queue: DataFrame, audit_name: str,
-               cfg: NocConfig = DEFAULT, sent_at_utc: str | None = None) -> DataFrame:
-    """Write this run's outbox, then log exactly its tickets as sent.
-
-    Returns the outbox records; a second cycle against the updated audit
-    table returns none.
+    Returns the outbox records of this run. They are fixed before they are logged,
+    so exactly these tickets count as sent.
     """
-    at = sent_at_utc or utc_now_iso()
-    outbox_name = cfg.qualified("outbox")
-    unsent = notify.unsent_notifications(queue, spark.table(audit_name))
-    write_layer(notify.outbox_records(unsent), outbox_name,
-                "Outbox of simulated notification sends", cfg)
-    outbox = spark.table(outbox_name)
-    logged = outbox.select(
-        "ticket", F.col("grupo_whatsapp").alias("grupo"), "prioridad", "status_envio",
-        F.lit("").alias("error_msg"), F.lit(at).alias("ts_envio_utc"))
-    append_table(logged, audit_name, cfg)
+    folder = open_send_log(spark, root, cfg, log)
+    unsent = notify.unsent_notifications(_queue_rows(spark, root, cfg), read_log(spark, folder))
+    outbox = materialize(notify.outbox_records(unsent))
+    write_layer(outbox, cfg.qualified("outbox"), "Outbox of simulated notification sends", cfg)
+    write_run(notify.audit_records(outbox, sent_at_utc or utc_now_iso()), folder, uuid.uuid4().hex)
     return outbox
 
 

@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from noctua.config import DEFAULT, NocConfig
-from noctua.plans.notifications import given_audit
+from noctua.plans.notifications import open_send_log
 from noctua.sources.tables import path_exists, storage_root
 from noctua.streaming import gold_upsert, notifications
 from noctua.streaming.source import landing_stream
@@ -39,15 +39,15 @@ def _landing_table_stream(spark: SparkSession, root: str) -> DataFrame:
     return landing_stream(spark, f"{root.rstrip('/')}/ticket_landing.parque[t]", pattern=None)
 
 
-def incremental_notifications(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+def incremental_notifications(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
+                              log: str = "envios") -> DataFrame:
     """Stream the landing rows, queue tickets that need notice and log each
     ticket the send log has not recorded, exactly once."""
-    checkpoint, out = _paths(spark, root, "incremental_notifications", cfg)
-    stream = _landing_table_stream(spark, root)
-    query = notifications.start_incremental_notifications(
-        stream, given_audit(spark, root), f"{out}/sends", checkpoint, cfg)
-    query.awaitTermination()
-    return notifications.read_sends(spark, f"{out}/sends")
+    checkpoint, _ = _paths(spark, root, f"incremental_notifications/{log}", cfg)
+    folder = open_send_log(spark, root, cfg, log)
+    notifications.start_incremental_notifications(
+        _landing_table_stream(spark, root), folder, checkpoint, cfg).awaitTermination()
+    return notifications.read_sends(spark, folder, checkpoint)
 
 
 def stream_gold_upsert(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,23 +66,48 @@ def ensure_layers(spark: SparkSession, cfg: NocConfig = DEFAULT) -> str:
     return landing
 
 
-def _table_folder(spark: SparkSession, name: str) -> str:
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Folder that holds all stored copies of a table."""
     return f"{warehouse_dir(spark)}/noctua_tables/{name}"
 
 
+#: Folders that this process has made, oldest first. Only these are ever removed.
+_made: list[str] = []
+
+
+def new_folder(parent: str) -> str:
+    """A new folder name under ``parent``; later ones sort after earlier ones."""
+    folder = f"{parent}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+    _made.append(folder)
+    return folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder named by ``new_folder`` in this process."""
+    _made.remove(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _copies(spark: SparkSession, name: str, source: str | None) -> str:
+    origin = hashlib.sha1((source or "").rstrip("/").encode()).hexdigest()[:12]
+    return f"{table_folder(spark, name)}/{origin}"
+
+
 def write_layer(df: DataFrame, name: str, comment: str | None = None,
-                cfg: NocConfig = DEFAULT, partition_by: list[str] | None = None) -> None:
+                cfg: NocConfig = DEFAULT, partition_by: list[str] | None = None,
+                source: str | None = None) -> None:
     """Replace a table's data and schema, then record its lineage comment.
 
     Every write goes to a new folder, and the catalog is pointed at it once it is
     complete. So sessions with catalogs of their own can share a warehouse, and
-    jobs that still read the earlier data are not disturbed. Earlier folders stay
-    until the site's retention job removes them.
+    jobs that still read the earlier data are not disturbed. ``source`` names the data
+    folder that the rows come from, by which :func:`latest_copy` finds them again.
     """
     spark = df.sparkSession
     writer = (df.write.format(cfg.table_format).mode("overwrite")
               .option("overwriteSchema", "true")
-              .option("path", f"{_table_folder(spark, name)}/{uuid.uuid4().hex}"))
+              .option("path", new_folder(_copies(spark, name, source))))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -89,12 +116,34 @@ def write_layer(df: DataFrame, name: str, comment: str | None = None,
         spark.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")
 
 
+def drop_old_copies(spark: SparkSession, name: str, keep: int = 2) -> int:
+    """Remove all but the last ``keep`` copies of a table; returns how many went.
+
+    Only copies that this process has written are removed. Those of earlier
+    processes may still be read by others; removing them is up to the site.
+    """
+    own = [folder for folder in _made if folder.startswith(f"{table_folder(spark, name)}/")]
+    old = own[:len(own) - max(keep, 1)]
+    for folder in old:
+        remove_folder(spark, folder)
+    return len(old)
+
+
+def latest_copy(spark: SparkSession, name: str, source: str,
+                cfg: NocConfig = DEFAULT) -> DataFrame | None:
+    """The last complete copy of a table written from ``source``, by any session."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_copies(spark, name, source)}/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [status.getPath().getParent().toString() for status in found]
+    return spark.read.format(cfg.table_format).load(max(folders)) if folders else None
+
+
 def known_table(spark: SparkSession, name: str, cfg: NocConfig = DEFAULT) -> bool:
     """Whether an append-only table exists.
 
     A table that another session has written is entered in this session's catalog.
     """
-    folder = f"{_table_folder(spark, name)}/appended"
+    folder = f"{table_folder(spark, name)}/appended"
     if not spark.catalog.tableExists(name) and path_exists(spark, f"{folder}/_SUCCESS"):
         spark.catalog.createTable(name, path=folder, source=cfg.table_format)
     return spark.catalog.tableExists(name)
@@ -105,7 +154,7 @@ def append_table(df: DataFrame, name: str, cfg: NocConfig = DEFAULT) -> None:
     spark = df.sparkSession
     writer = df.write.format(cfg.table_format).mode("append")
     if not known_table(spark, name, cfg):
-        writer = writer.option("path", f"{_table_folder(spark, name)}/appended")
+        writer = writer.option("path", f"{table_folder(spark, name)}/appended")
     writer.saveAsTable(name)
     spark.catalog.refreshTable(name)
 
@@ -119,16 +168,6 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
     return spark.catalog.getTable(name).description
 
 
-def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{escaped}')")
-
-
-def table_property(spark: SparkSession, name: str, key: str) -> str | None:
-    """Value of a table property; None when the table lacks it."""
-    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(key)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the cluster file system."""
     jvm = spark.sparkContext._jvm

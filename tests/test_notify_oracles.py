@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from noctua.config import NocConfig
 from noctua.operators import notify, notify_sql
-from noctua.plans import notifications
+from noctua.plans import notifications, streams
+from noctua.sources.send_log import RUN, read_log
+from noctua.sources.tables import warehouse_dir
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -35,20 +37,25 @@ def test_append_send_audit_then_nothing_unsent(spark, small_root):
     want = duck_rows(notify_sql.QUEUE_CTE + "SELECT count(DISTINCT ticket) FROM unsent", small_root)
     assert appended.count() == want[0][0]
     assert appended.filter(F.col("status_envio") != "simulado").count() == 0
-    log = spark.table(notifications.load_audit_log(spark, small_root, "log", cfg))
+    log = read_log(spark, notifications.open_send_log(spark, small_root, cfg)).drop(RUN)
     given = notifications.given_audit(spark, small_root)
     assert given.exceptAll(log).count() == 0, "earlier records survive"
     queue = notifications._queue_rows(spark, small_root, cfg)
     assert notify.unsent_notifications(queue, log).count() == 0
 
 
-def test_send_cycle_sends_nothing_twice(spark, small_root):
-    cfg = NocConfig(gold_db="notify_cycle")
-    first = notifications.send_unsent_notifications(spark, small_root, cfg).count()
-    assert first > 0
-    log = notifications.load_audit_log(spark, small_root, "send", cfg)
-    spark.sql(f"DROP TABLE {log}")  # as for a new session, whose catalog starts empty
-    assert notifications.send_unsent_notifications(spark, small_root, cfg).count() == 0
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_batch_and_stream_send_each_ticket_once(spark, small_root, order):
+    cfg = NocConfig(gold_db=f"notify_cycle_{order[0]}", model_root=f"{warehouse_dir(spark)}/once_{order[0]}")
+    jobs = [notifications.send_unsent_notifications, notifications.append_send_audit,
+            streams.incremental_notifications]
+    sent = [jobs[i](spark, small_root, cfg).count() for i in order]
+    want = duck_rows(notify_sql.QUEUE_CTE + "SELECT count(DISTINCT ticket) FROM unsent", small_root)
+    assert sent == [want[0][0], 0, 0]
+    assert jobs[order[0]](spark, small_root, cfg).count() == (0 if order[0] == 0 else sent[0])
+    views = [t.name for t in spark.catalog.listTables(cfg.gold_db) if t.name.startswith(cfg.audit_table)]
+    log = spark.table(f"{cfg.gold_db}.{views[0]}")
+    assert log.where("envio != 'anteriores'").count() == sent[0]
 
 
 def test_view_and_queue_rows_agree(spark, small_root):

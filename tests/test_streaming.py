@@ -12,6 +12,7 @@ from noctua.operators.medallion import build_gold, build_silver, cast_bronze
 from noctua.sources.landing import read_ticket_landing
 from noctua.streaming import gold_upsert, notifications
 from noctua.plans import medallion, streams
+from noctua.plans.notifications import open_send_log
 from noctua.streaming.source import landing_stream
 from tests.conftest import duck_rows, normalise
 
@@ -79,12 +80,12 @@ def test_gold_upsert_matches_batch_gold(spark, small_root, landing_files):
 
 def test_incremental_notifications_send_each_ticket_once(spark, small_root, landing_files):
     folder, paths, incoming = landing_files
-    ckpt, sends = os.path.join(folder, "ckpt"), os.path.join(folder, "sends")
-    audit = spark.read.parquet(os.path.join(small_root, "send_audit.parquet"))
+    ckpt = os.path.join(folder, "ckpt")
+    log = open_send_log(spark, small_root, log="stream_test")
 
     def run():
         stream = landing_stream(spark, incoming, pattern="*.parquet", files_per_batch=1)
-        notifications.start_incremental_notifications(stream, audit, sends, ckpt).awaitTermination()
+        notifications.start_incremental_notifications(stream, log, ckpt).awaitTermination()
 
     _stage(paths, incoming, 1)
     run()
@@ -92,7 +93,7 @@ def test_incremental_notifications_send_each_ticket_once(spark, small_root, land
     run()
     _drop_last_commit(ckpt)
     run()
-    got = notifications.read_sends(spark, sends)
+    got = notifications.read_sends(spark, log, ckpt)
     assert got.groupBy("ticket").count().filter("count > 1").count() == 0
 
     files = ", ".join(f"'{p}'" for p in paths)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from noctua.config import NocConfig
 from noctua.functions.rounding import round_ratio
 from noctua.operators.medallion import normalize_severity
 from noctua.plans import medallion
-from noctua.sources.tables import append_table
+from noctua.sources.tables import append_table, drop_old_copies, latest_copy, table_folder, write_layer
 
 
 def test_layers_are_rewritten_without_a_catalog_entry(spark, small_root):
@@ -35,3 +37,16 @@ def test_share_of_a_very_large_total(spark):
 def test_severity_words_start_after_any_white_space(spark):
     got = spark.createDataFrame([("muy\tALTO",), ("cRITICO ",), (None,)], "s string")
     assert [r[0] for r in got.select(normalize_severity("s")).collect()] == ["Muy\tAlto", "Critico ", None]
+
+
+def test_old_copies_go_and_the_table_still_reads(spark):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS copies_a")
+    for n in range(10):
+        write_layer(spark.range(n), "copies_a.t", source="here")
+        drop_old_copies(spark, "copies_a.t", keep=2)
+    folder = table_folder(spark, "copies_a.t").removeprefix("file:")
+    assert len(glob.glob(f"{folder}/*/*")) == 2
+    assert spark.table("copies_a.t").count() == 9
+    spark.sql("DROP TABLE copies_a.t")  # as for a new session, whose catalog starts empty
+    assert latest_copy(spark, "copies_a.t", "here/").count() == 9
+    assert latest_copy(spark, "copies_a.t", "elsewhere") is None
