@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from noctua.operators.ordering import ordered_positions
 from noctua.schema import CATEGORICAL_FEATURES, DISPATCH, FLAG_FEATURES, NUMERIC_FEATURES, WAIT
+from noctua.sources.tables import materialize
 
 LABEL = "accion_recomendada"
+#: Most categories of all columns together that are sent to every worker.
+BROADCAST_CATEGORIES = 100_000
 # Inputs of the model for tickets that are still open: nothing that is only
 # known after the outage ends (duration, outcome-based sector shares, counts
 # that include later tickets).
@@ -102,21 +105,23 @@ def one_hot_categories(df: DataFrame, cols: list[str] | None = None,
                        split_col: str = "conjunto") -> DataFrame:
     """Index of each categorical value among the categories seen in training.
 
-    Unseen or NULL values get a NULL index, i.e. all indicators 0. The
-    category tables are bounded by the columns' cardinalities.
+    Unseen or NULL values get a NULL index, i.e. all indicators 0. Tickets aren't
+    shuffled by category, as some hold most of them: the table of categories goes to
+    every worker, unless it has more than ``BROADCAST_CATEGORIES`` rows.
     """
     cols = cols or CATEGORICAL_FEATURES
     long = df.select("ticket", split_col, *[F.col(c).cast("string").alias(c) for c in cols]) \
         .unpivot(["ticket", split_col], cols, "columna", "valor")
-    cats = (long.filter((F.col(split_col) == "train") & F.col("valor").isNotNull())
-            .select("columna", "valor").distinct()
-            .withColumn("indice", (F.row_number().over(
-                Window.partitionBy("columna").orderBy("valor")) - 1).cast("int")))
+    cats = materialize(long.filter((F.col(split_col) == "train") & F.col("valor").isNotNull())
+                       .select("columna", "valor").distinct()
+                       .withColumn("indice", (F.row_number().over(
+                           Window.partitionBy("columna").orderBy("valor")) - 1).cast("int")))
     sizes = cats.groupBy("columna").agg(F.count(F.lit(1)).cast("int").alias("n_categorias"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "columna string")
     sizes = names.join(sizes, "columna", "left").select(
         "columna", F.coalesce("n_categorias", F.lit(0)).alias("n_categorias"))
-    return (long.join(cats, ["columna", "valor"], "left")
+    known = F.broadcast(cats) if cats.count() <= BROADCAST_CATEGORIES else cats
+    return (long.join(known, ["columna", "valor"], "left")
             .join(F.broadcast(sizes), "columna")
             .select("ticket", split_col, "columna", "valor", "indice", "n_categorias"))
 

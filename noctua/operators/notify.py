@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from noctua.functions.rounding import round_ratio
 from noctua.operators.ordering import ordered_positions
+from noctua.sources.tables import materialize
 from noctua.schema import AUDIT_NAMES, QUEUE_NAMES, URGENT
 
 # Audit statuses that mean a message already went out.
@@ -191,11 +192,13 @@ def rate_limit_batches(unsent: DataFrame, per_slot: int = 20) -> DataFrame:
     """Number send slots per chat group so no slot exceeds ``per_slot`` rows.
 
     Positions come from :func:`ordered_positions`, so a group that holds most
-    of the queue is still numbered by many tasks.
+    of the queue is still numbered by many tasks. That reads the rows twice, to find
+    ranges of like size first, so the few columns it needs are written before.
     """
     order = [priority_rank().asc(), F.desc_nulls_last("clientes_afectados"),
              F.asc_nulls_first("ticket"), F.asc_nulls_first("mensaje")]
-    positioned = ordered_positions(unsent, ["grupo_whatsapp"], order, name="_pos")
+    rows = materialize(unsent.select("ticket", "grupo_whatsapp", "prioridad", "clientes_afectados", "mensaje"))
+    positioned = ordered_positions(rows, ["grupo_whatsapp"], order, name="_pos")
     return positioned.select(
         "ticket", "grupo_whatsapp", "prioridad", "clientes_afectados",
         F.floor((F.col("_pos") - 1) / per_slot).cast("long").alias("slot"))

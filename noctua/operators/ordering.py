@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from noctua.sources.tables import checkpoint_root
+from noctua.sources.tables import checkpoint_root, materialize
 
 
 def running_totals(df: DataFrame, group_cols: list[str], order: list[Column],
@@ -107,3 +107,23 @@ def asof_count(targets: DataFrame, candidates: DataFrame, keys: list[str], targe
     """Add ``name`` to ``targets``: how many candidates share the keys (NULL
     matching NULL) and have a time strictly before the target's time."""
     return asof_sums(targets, candidates, keys, target_time, candidate_time, {name: F.lit(1)})
+
+
+def earlier_max(df: DataFrame, group_cols: list[str], order: list[Column], value: str,
+                name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the earlier rows of the group under
+    ``order``; NULL for the first. Groups are spread over tasks as in
+    :func:`running_totals`. Rows tied on the whole key come in an arbitrary order."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.asc_nulls_first(c) for c in group_cols], *order)
+    earlier = (Window.partitionBy("_pid", *group_cols).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = materialize(ranged.withColumn("_pid", F.spark_partition_id())
+                        .withColumn("_here", F.max(value).over(earlier)))
+    keys = [f"_g{i}" for i in range(len(group_cols))]
+    before = Window.partitionBy(*keys).orderBy("_opid").rowsBetween(Window.unboundedPreceding, -1)
+    tops = (local.groupBy(F.col("_pid").alias("_opid"), *[F.col(c).alias(k) for c, k in zip(group_cols, keys)])
+            .agg(F.max(value).alias("_top")).withColumn("_before", F.max("_top").over(before)))
+    cond = [F.col("_pid") == F.col("_opid")] + [
+        F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group_cols, keys)]
+    return local.join(tops, cond).select(*df.columns, F.greatest("_here", "_before").alias(name))

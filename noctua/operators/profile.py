@@ -113,12 +113,6 @@ def class_imbalance(df: DataFrame, label: str = "accion_recomendada") -> DataFra
         round_ratio(F.col("hi.n"), F.col("lo.n"), 1).alias("ratio"))
 
 
-def _long_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(columna, valor) rows for the given numeric columns."""
-    return df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
-        [], cols, "columna", "valor")
-
-
 def numeric_summary(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Count, mean, sample stddev, min, approximate quartiles and max per column.
 
@@ -157,34 +151,37 @@ def numeric_summary(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def histogram(df: DataFrame, cols: list[str] | None = None, bins: int = 30) -> DataFrame:
     """Equal-width bins between each column's min and max, empty bins kept.
 
-    The bin edges are a per-column table whose size is bounded by the number of
-    columns, so it is broadcast explicitly.
+    The columns are stored side by side. One aggregate row gives all edges, and
+    a second pass counts the bins within each task before the shuffle.
     """
     cols = cols or HISTOGRAM_COLUMNS
-    values = materialize(_long_numeric(df, cols).filter(F.col("valor").isNotNull()
-                                                        & ~F.isnan("valor")))
-    edges = (values.groupBy("columna")
-             .agg(F.min("valor").alias("_lo"), F.max("valor").alias("_hi"))
-             .select("columna",
-                     F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5)
-                     .otherwise(F.col("_lo")).alias("lo"),
-                     F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5)
-                     .otherwise(F.col("_hi")).alias("hi"))
-             .withColumn("w", (F.col("hi") - F.col("lo")) / bins))
-    raw_bin = F.floor((F.col("valor") - F.col("lo")) / F.col("w"))
-    bin_of = F.when(F.col("valor") == F.col("hi"), F.lit(bins - 1)).otherwise(
-        F.least(F.greatest(raw_bin, F.lit(0)), F.lit(bins - 1))).cast("int")
-    counts = (values.join(F.broadcast(edges), "columna")
-              .groupBy("columna", bin_of.alias("bin")).agg(_rows().alias("cantidad")))
-    grid = edges.select("columna", "lo", "w",
-                        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("columna"))
-    return (grid.join(counts, ["columna", "bin"], "left")
-            .select("columna", "bin",
-                    (F.col("lo") + F.col("bin") * F.col("w")).alias("desde"),
-                    (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("hasta"),
-                    F.coalesce("cantidad", F.lit(0)).cast("long").alias("cantidad"))
-            .orderBy(order, "bin"))
+    values = materialize(df.select(*[_present(c).alias(c) for c in cols]))
+    ends = values.agg(*[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi")).alias(c)
+                        for c in cols]).first()
+    edges = {}
+    for c in cols:
+        lo, hi = ends[c]
+        if lo is not None:
+            edges[c] = (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
+    spark = df.sparkSession
+    grid = spark.createDataFrame(
+        [(i, c, b, lo + b * ((hi - lo) / bins), lo + (b + 1) * ((hi - lo) / bins))
+         for i, (c, (lo, hi)) in enumerate(edges.items()) for b in range(bins)],
+        "pos int, columna string, bin int, desde double, hasta double")
+
+    def bin_of(c: str) -> Column:
+        lo, hi = edges[c]
+        at = F.floor((F.col(c) - lo) / ((hi - lo) / bins))
+        inside = F.least(F.greatest(at, F.lit(0)), F.lit(bins - 1)).cast("int")
+        return F.when(F.col(c) == hi, F.lit(bins - 1)).when(F.col(c).isNotNull(), inside)
+
+    if not edges:
+        return grid.withColumn("cantidad", F.lit(0).cast("long")).drop("pos")
+    counts = (values.select(F.inline(F.array(*[F.struct(F.lit(c).alias("columna"), bin_of(c).alias("bin"))
+                                               for c in edges])))
+              .where("bin IS NOT NULL").groupBy("columna", "bin").agg(_rows().alias("cantidad")))
+    return (grid.join(F.broadcast(counts), ["columna", "bin"], "left").orderBy("pos", "bin")
+            .select("columna", "bin", "desde", "hasta", F.coalesce("cantidad", F.lit(0)).alias("cantidad")))
 
 
 def value_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -244,15 +241,16 @@ def boxplot_stats(df: DataFrame, cols: tuple[str, ...] = ("clientes_afectados",
                   by: str = "accion_recomendada") -> DataFrame:
     """Interpolated quartiles, whiskers and outlier counts per group and column.
 
-    Exact percentiles keep a count per distinct value, which combines across
-    tasks; the fences (one row per group and column) are broadcast back for
-    the whisker pass.
+    All numbers come from one table with a row for each distinct value, counted
+    within each task before the shuffle. The fences (one row per group and column)
+    are broadcast back for the whisker pass.
     """
-    long = materialize(df.select(by, *[F.col(c).cast("double").alias(c) for c in cols])
-                       .unpivot([by], list(cols), "columna", "valor")
-                       .filter(F.col("valor").isNotNull()))
+    long = materialize(
+        df.select(by, F.inline(F.array(*[
+            F.struct(F.lit(c).alias("columna"), F.col(c).cast("double").alias("valor")) for c in cols])))
+        .where("valor IS NOT NULL").groupBy(by, "columna", "valor").agg(_rows().alias("n")))
     quart = (long.groupBy(by, "columna")
-             .agg(F.percentile("valor", [0.25, 0.5, 0.75]).alias("_q"))
+             .agg(F.percentile("valor", [0.25, 0.5, 0.75], F.col("n")).alias("_q"))
              .select(by, "columna", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("mediana"),
                      F.col("_q")[2].alias("q3")))
     fences = quart.select(
@@ -264,7 +262,8 @@ def boxplot_stats(df: DataFrame, cols: tuple[str, ...] = ("clientes_afectados",
                 .groupBy(by, "columna")
                 .agg(F.min(F.when(v >= F.col("_lo"), v)).alias("bigote_inf"),
                      F.max(F.when(v <= F.col("_hi"), v)).alias("bigote_sup"),
-                     F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("n_atipicos")))
+                     F.coalesce(F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("n"))),
+                                F.lit(0)).alias("n_atipicos")))
     return (quart.join(whiskers, [by, "columna"])
             .select(by, "columna", "q1", "mediana", "q3", "bigote_inf", "bigote_sup",
                     "n_atipicos")

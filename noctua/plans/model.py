@@ -7,22 +7,29 @@ a version picks the numerically highest one and fails when there is none.
 from __future__ import annotations
 
 import re
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noctua.config import DEFAULT, NocConfig
+from noctua.functions.rounding import round_ratio
 from noctua.operators import model as ml
 from noctua.operators.history import prior_sector_history
-from noctua.operators.medallion import build_silver, cast_bronze, recommend_action
-from noctua.plans.medallion import gold_tickets, silver_tickets
-from noctua.schema import CATEGORICAL_FEATURES, FLAG_FEATURES
-from noctua.sources.landing import read_ticket_landing
+from noctua.operators.medallion import build_silver, recommend_action, sector_statistics
+from noctua.plans.medallion import gold_tickets, open_bronze, silver_tickets
+from noctua.schema import CATEGORICAL_FEATURES, DISPATCH, FLAG_FEATURES, NUMERIC_FEATURES, URGENT, WAIT
 from noctua.sources.tables import append_table, ensure_layers, materialize, storage_root
 
 _VERSION = re.compile(r"^v(\d+)$")
+#: The action that would have fitted the way an outage was resolved.
+ACTION_OF_OUTCOME = {"CUADRILLA": DISPATCH, "AUTORRESTABLECIMIENTO": WAIT, "TECNICO_URGENTE": URGENT}
+
+
+def _train_partitions(rows: int) -> int:
+    """Partitions of a training set: up to 64 of a thousand rows, then of 200,000 rows."""
+    return max(min(rows // 1000, 64), rows // 200_000) + 1
 
 
 def model_dir(spark: SparkSession, cfg: NocConfig = DEFAULT, name: str = "action_model") -> str:
@@ -169,11 +176,9 @@ def model_roundtrip(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) ->
 
 
 def open_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
-    """Bronze tickets still open (no end in the export) that pass the other quality
+    """Tickets without an end on any line of the export that pass the other quality
     rules, with the silver derivations applied (the end time stays NULL)."""
-    # A closed ticket may have an end that can't be read, so the text decides.
-    landing = read_ticket_landing(spark, root).filter(F.col("hora_restablecimiento").isNull())
-    pending = cast_bronze(landing, cfg.strict_bronze).filter(F.col("hora_caida").isNotNull())
+    pending = open_bronze(spark, root, cfg).filter(F.col("hora_caida").isNotNull())
     # Clean as silver does, with the start standing in for the missing end.
     cleaned = build_silver(pending.withColumn("hora_restablecimiento", F.col("hora_caida")), cfg)
     return cleaned.withColumn("hora_restablecimiento", F.lit(None).cast("timestamp")) \
@@ -209,20 +214,81 @@ def fit_open_ticket_model(spark: SparkSession, root: str, cfg: NocConfig = DEFAU
     return model, ml.model_metrics(held_out), silver
 
 
+def open_ticket_model(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
+                      num_trees: int = 300, max_depth: int = 12, seed: int = 42) -> PipelineModel:
+    """The latest saved model for open tickets; trained and saved first if there is none."""
+    store = model_dir(spark, cfg, "open_ticket_model")
+    if not saved_versions(spark, store):
+        save_model(spark, fit_open_ticket_model(spark, root, cfg, num_trees, max_depth, seed)[0], store)
+    return load_model(spark, store)[1]
+
+
 def score_open_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT,
                        num_trees: int = 300, max_depth: int = 12, seed: int = 42) -> DataFrame:
     """Recommend an action for open tickets with a model that only sees inputs
     known before closure: no duration and, instead of gold's whole-sector
     statistics, the sector history of tickets closed before each outage."""
     numeric = ml.PRE_CLOSURE_NUMERIC
-    model, _, silver = fit_open_ticket_model(spark, root, cfg, num_trees, max_depth, seed)
-    pending = _pre_closure_rows(open_tickets(spark, root, cfg), silver, cfg).select(
+    model = open_ticket_model(spark, root, cfg, num_trees, max_depth, seed)
+    pending = _pre_closure_rows(open_tickets(spark, root, cfg), silver_tickets(spark, root, cfg), cfg).select(
         "ticket", "hora_caida", "cable_padre", *numeric, *FLAG_FEATURES, *CATEGORICAL_FEATURES)
     scored = ml.predict(model, pending, numeric=numeric)
     return scored.select("ticket", "hora_caida", "cable_padre", "n_previas_sector",
                          "accion_predicha", "probabilidad")
 
 
+def _month_metrics(rows: DataFrame, month: date, num_trees: int, max_depth: int, seed: int) -> DataFrame | None:
+    """Metrics of a model that knows only outages closed before ``month``; None
+    without such outages or without any that begin in the month."""
+    known = rows.where(F.col("hora_restablecimiento") < F.lit(month).cast("timestamp"))
+    asked = rows.where(F.trunc("hora_caida", "month") == F.lit(month))
+    n_train, n_test, labels = known.count(), asked.count(), known.select(ml.LABEL).distinct().count()
+    if not n_train or not n_test:
+        return None
+    stats = sector_statistics(known)
+    numeric = [c for c in NUMERIC_FEATURES if c != "tiempo_resolucion_min"]
+    inputs = lambda part: (
+        part.join(stats, part["cable_padre"].eqNullSafe(stats["_sector"]), "left")
+        .withColumn("pct_autorrestablecimiento_sector", round_ratio(F.col("_n_auto"), F.col("_n"), 3))
+        .withColumn("n_fallas_sector", F.col("_n"))
+        .select(*numeric, *FLAG_FEATURES, *CATEGORICAL_FEATURES, ml.LABEL))
+    if labels == 1:
+        only = known.select(F.first(ml.LABEL)).first()[0]
+        scored = asked.withColumn("accion_predicha", F.lit(only))
+    else:
+        # The forest draws its samples by partition and place, which must not depend on later rows.
+        train = ml.with_class_weight(inputs(known))
+        train = materialize(train.repartition(_train_partitions(n_train), F.xxhash64(*train.columns))
+                            .sortWithinPartitions(*train.columns))
+        model = ml.action_pipeline(numeric=numeric, num_trees=num_trees, max_depth=max_depth,
+                                   seed=seed).fit(ml.model_inputs(train, numeric))
+        scored = ml.predict(model, inputs(asked), numeric=numeric)
+    return ml.model_metrics(scored).select(
+        F.lit(month).alias("mes"), F.lit(n_train).cast("long").alias("n_entrenamiento"),
+        F.lit(n_test).cast("long").alias("n_prueba"), "accuracy", "recall_despachar", "f1_macro")
+
+
+def backtest_action_model(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT, num_trees: int = 300,
+                          max_depth: int = 12, seed: int = 42) -> DataFrame:
+    """How well a model trained each month would have predicted that month's outages.
+
+    The truth is how outages were really resolved. Months without earlier closed
+    outages are left out. The rows are also appended to a metrics table.
+    """
+    action = F.create_map(*[F.lit(x) for pair in ACTION_OF_OUTCOME.items() for x in pair])
+    rows = materialize(silver_tickets(spark, root, cfg)
+                       .where(F.col("forma_resolucion").isin(*ACTION_OF_OUTCOME))
+                       .withColumn(ml.LABEL, action[F.col("forma_resolucion")]))
+    months = [r[0] for r in rows.select(F.trunc("hora_caida", "month")).distinct().collect()]
+    found = [_month_metrics(rows, month, num_trees, max_depth, seed) for month in sorted(months)]
+    schema = ("mes date, n_entrenamiento long, n_prueba long, accuracy double, recall_despachar double, "
+              "f1_macro double")
+    result = spark.createDataFrame([tuple(m.first()) for m in found if m is not None], schema)
+    ensure_layers(spark, cfg)
+    append_table(result.withColumn("ts_utc", F.lit(_now())), f"{cfg.qualified('metrics')}_mensuales", cfg)
+    return result
+
+
 def feature_matrix(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
     """The classifier's 22 inputs and its label, flags as 0/1."""
     return ml.feature_matrix(gold_tickets(spark, root, cfg))

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from noctua.config import DEFAULT, NocConfig
-from noctua.operators import service
-from noctua.operators.medallion import cast_bronze
+from noctua.operators import drift, outages, service
 from noctua.operators.notify import notification_rows
-from noctua.plans.medallion import bronze_tickets, gold_tickets, silver_tickets
+from noctua.plans.medallion import bronze_tickets, gold_tickets, open_bronze, silver_tickets
 from noctua.plans.notifications import given_audit
-from noctua.sources.landing import read_ticket_landing
 
 
 def recommendation_outcomes(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
@@ -39,7 +36,22 @@ def ticket_trace(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> Da
 
 def sector_availability(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
     """Monthly availability per sector, overlapping outages counted once."""
-    return service.sector_availability(silver_tickets(spark, root, cfg))
+    return outages.sector_availability(silver_tickets(spark, root, cfg))
+
+
+def external_power_events(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Power cuts behind the battery outages of each sector, with the crews they cost."""
+    return outages.external_power_events(silver_tickets(spark, root, cfg))
+
+
+def crew_demand(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Crews needed at once per region and day, with and without following the advice to wait."""
+    return outages.crew_demand(silver_tickets(spark, root, cfg), cfg)
+
+
+def input_drift(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Drift of every model input since the first month, to see when to train again."""
+    return drift.input_drift(silver_tickets(spark, root, cfg))
 
 
 def sector_battery_nodes(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
@@ -49,9 +61,4 @@ def sector_battery_nodes(spark: SparkSession, root: str, cfg: NocConfig = DEFAUL
 
 def brief_open_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
     """Briefing for every ticket without an end on any line of the export."""
-    landing = read_ticket_landing(spark, root)
-    closed = F.coalesce(F.col("hora_restablecimiento") != "", F.lit(False))
-    bronze = cast_bronze(landing.withColumn("_closed", closed), cfg.strict_bronze, ("_closed",))
-    ended = bronze.where("_closed AND ticket IS NOT NULL").select("ticket").distinct()
-    open_rows = bronze.where("NOT _closed AND ticket IS NOT NULL").join(ended, "ticket", "left_anti")
-    return service.brief_open_tickets(open_rows, silver_tickets(spark, root, cfg), cfg)
+    return service.brief_open_tickets(open_bronze(spark, root, cfg), silver_tickets(spark, root, cfg), cfg)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from noctua.operators import service, service_sql
+from noctua.operators import outages, service_sql
 from noctua.plans import dashboard, medallion
 from noctua.plans import service as jobs
 from tests.conftest import assert_same_rows, normalise
@@ -31,7 +31,7 @@ def test_overlapping_outages_count_once_and_split_at_month_end(spark):
             ("A", at(31, 22), at(31, 23)), (None, at(1, 0), at(2, 0)), ("B", at(5, 5), at(5, 5))]
     silver = spark.createDataFrame(
         rows, "cable_padre string, hora_caida timestamp, hora_restablecimiento timestamp")
-    found = {(r[0], r[1]): (r[2], r[3]) for r in service.sector_availability(silver).collect()}
+    found = {(r[0], r[1]): (r[2], r[3]) for r in outages.sector_availability(silver).collect()}
     assert found == {("A", date(2026, 1, 1)): (7200, pytest.approx(100 * (1 - 2 / (31 * 24)))),
                      ("A", date(2026, 2, 1)): (10800, pytest.approx(100 * (1 - 3 / (28 * 24))))}
 
