@@ -60,7 +60,7 @@ _LOOSE = set("p li dt dd tr td th thead tbody tfoot option".split())
 _ARTICLE = {"article", "main"}
 #: The first of each shows where a page has its article, so names around it are layout.
 _LANDMARKS = {"article", "main", "h1"}
-_FURNITURE = set("nav header footer aside form button menu dialog".split())
+_FURNITURE = set("nav header footer aside button menu dialog".split())
 _FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|"
     r"nav\w*|menu|breadcrumbs?|header|footer|masthead|side-?bar|widget|related|recommend\w*|"
@@ -74,16 +74,31 @@ def _is_furniture(tag: str, in_article: bool) -> bool:
     return tag in _FURNITURE and not (tag == "header" and in_article)
 
 
-def _has_furniture_name(tag: str, attributes: str) -> bool:
+def _may_be_furniture(tag: str, attributes: str) -> bool:
+    """Whether an element is a form or has a telling name. If the article is in it, it's
+    layout after all: some sites put whole pages into a form."""
+    if tag == "form":
+        return True
     if tag in _FURNITURE or tag in ("html", "body"):
         return False
     return any(_FURNITURE_NAME.search("".join(m)) for m in _NAMES.findall(attributes))
 
 
+def _spare_largest(elements: list[list], blocks: list[tuple[str, float, int]]) -> None:
+    """In a page without landmarks, what holds most of the text is layout, whatever its name."""
+    words = [0] * len(elements)
+    for text, _, at in blocks:
+        words[at] += 0 if elements[at][2] else len(text.split())
+    for at in range(len(elements) - 1, 0, -1):
+        words[elements[at][0]] += words[at]
+    for element, n in zip(elements, words):
+        element[3] = element[3] and 2 * n <= words[0]
+
+
 def text_blocks(page: str | None) -> list[tuple[str, float, bool, bool]]:
     """Blocks of a page in order: text, link density, in an article, in furniture."""
     blocks, parts, open_tags = [], [], [("", 0)]  # open_tags: (tag, place in elements)
-    # Each with its parent, in an article, in a furniture element, has a furniture name.
+    # Each with its parent, in an article, in a furniture element, may be furniture itself.
     elements, landmarks = [[0, False, False, False]], set(_LANDMARKS)
     linked, position, page = False, 0, page or ""
 
@@ -114,7 +129,7 @@ def text_blocks(page: str | None) -> list[tuple[str, float, bool, bool]]:
             parent = open_tags[-1][1]
             _, article, furniture, _ = elements[parent]
             furniture, named = (furniture or _is_furniture(tag, article),
-                                _has_furniture_name(tag, attributes))
+                                _may_be_furniture(tag, attributes))
             open_tags.append((tag, len(elements)))
             elements.append([parent, article or tag in _ARTICLE, furniture, named])
             if tag in landmarks and not furniture and not named:
@@ -127,6 +142,8 @@ def text_blocks(page: str | None) -> list[tuple[str, float, bool, bool]]:
                 pass
     parts.append((html.unescape(page[position:]), linked))
     close_block()
+    if landmarks == _LANDMARKS:
+        _spare_largest(elements, blocks)
     inside = [False]
     for parent, _, furniture, named in elements[1:]:
         inside.append(furniture or named or inside[parent])
