@@ -84,8 +84,8 @@ def mixing_schedule(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     """Which words of which document each slot of the mix takes.
 
     Reads ``doc_id``, ``text`` and ``source``; other columns play no part.
-    Returns ``doc_id, source, size, source_size, target, line_start, repeat,
-    slot, taken``: reading the rows by ``slot`` gives the mix. A document in
+    Returns ``doc_id, key, source, size, source_size, target, line_start, repeat,
+    slot, taken``, where ``key`` is made of id and text: reading the rows by ``slot`` gives the mix. A document in
     several blocks has a row for each. Documents without words, and blocks that
     the mix leaves out, have one row with null ``slot`` and ``taken`` 0.
     ``line_start`` is the document's place on its source's line, which tells
@@ -93,7 +93,7 @@ def mixing_schedule(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     """
     sized = materialize(docs.select(
         "doc_id", F.col("source").cast("string").alias("source"),
-        count_words(F.col("text")).alias("size"),
+        count_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("key"),
         F.xxhash64(F.col("doc_id"), F.lit("shuffle")).alias("_order")))
     sources = _slots(source_targets(sized), block_words)
     placed = (sized.alias("d").join(sources.alias("s"),
@@ -124,47 +124,46 @@ def mixing_schedule(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
             .where((F.col("taken") > 0) | (F.col("repeat") == 0))
             .withColumn("slot", F.when(F.col("taken") > 0,
                                        _reversed_bits(F.col("first_point") + rank)))
-            .select("doc_id", "source", "size", "source_size", "target", "line_start", "repeat",
+            .select("doc_id", "key", "source", "size", "source_size", "target", "line_start", "repeat",
                     "slot", F.col("taken").cast("long").alias("taken")))
 
 
 def mixture(docs: DataFrame) -> DataFrame:
     """Words that the mix takes of each document, repeats counted.
 
-    Returns ``doc_id, size, source_size, target, taken``, one row per row of
-    ``docs``. Rows that repeat each other count as documents of their own.
+    Returns ``doc_id, size, source_size, target, taken, slot``, one row per row of
+    ``docs``. ``slot`` is the first slot of the mix that the document fills, null if it
+    fills none. Rows that repeat each other count as documents of their own.
     """
     schedule = mixing_schedule(docs)
     has_words = F.col("size") > 0
-    keys = ["doc_id", "source", "size", "source_size", "target"]
-    return (schedule.where(has_words).groupBy(*keys, "line_start")
-            .agg(F.sum("taken").alias("taken")).drop("line_start", "source")
-            .unionByName(schedule.where(~has_words)
-                         .select("doc_id", "size", "source_size", "target", "taken")))
+    columns = ["doc_id", "size", "source_size", "target", "taken", "slot"]
+    return (schedule.where(has_words).groupBy("doc_id", "source", "size", "source_size", "target", "line_start")
+            .agg(F.sum("taken").alias("taken"), F.min("slot").alias("slot")).select(*columns)
+            .unionByName(schedule.where(~has_words).select(*columns)))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mixed documents themselves, with the columns of ``docs`` and ``taken``.
+    """The mixed documents themselves, with the columns of ``docs``, ``taken`` and ``slot``.
 
-    A document appears once for each repeat of its source that takes it. The
-    document at which a source's target is reached keeps its first ``taken``
-    words, joined by spaces. Documents that the mix doesn't take are left out.
-    Rows without ``doc_id`` are left out too, as nothing ties them to the mix.
+    A document appears once for each repeat of its source that takes it; read by
+    ``slot``, every stretch of the result has nearly the target shares. The document at
+    which a source's target is reached keeps its first ``taken`` words, joined by
+    spaces. Documents that the mix doesn't take are left out. Rows that repeat each
+    other share the place of the first on their source's line.
     """
     takes = (mixing_schedule(docs).where(F.col("taken") > 0)
-             .groupBy("doc_id", "line_start", "repeat", "size")
-             .agg(F.sum("taken").alias("taken"))
-             .select(F.col("doc_id").alias("_id"), "repeat",
-                     F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-             .dropDuplicates(["_id", "repeat", "_size"]))
+             .groupBy("key", "line_start", "repeat", "size")
+             .agg(F.sum("taken").alias("taken"), F.min("slot").alias("slot"))
+             .groupBy(F.col("key").alias("_key"), "repeat")
+             .agg(F.min(F.struct("line_start", "size", "taken", "slot")).alias("_take")))
     words = F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0))
-    cut = F.when(F.col("_taken") < F.col("_size"),
-                 F.array_join(F.slice(words, 1, F.col("_taken").cast("int")), " "))
-    columns = [c for c in docs.columns if c not in ("text", "taken")]
-    return (docs.join(takes, (docs["doc_id"] == takes["_id"])
-                      & (count_words(docs["text"]) == takes["_size"]))
+    cut = F.when(F.col("_take.taken") < F.col("_take.size"),
+                 F.array_join(F.slice(words, 1, F.col("_take.taken").cast("int")), " "))
+    columns = [c for c in docs.columns if c not in ("text", "taken", "slot")]
+    return (docs.join(takes, F.xxhash64(docs["doc_id"], docs["text"]) == takes["_key"])
             .select(*[docs[c] for c in columns], F.coalesce(cut, docs["text"]).alias("text"),
-                    F.col("_taken").alias("taken")))
+                    F.col("_take.taken").alias("taken"), F.col("_take.slot").alias("slot")))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
