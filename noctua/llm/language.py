@@ -25,6 +25,10 @@ NGRAM_BYTES = 3
 #: Up to so many languages, every possible split into two groups is a bit.
 EXHAUSTIVE_LANGUAGES = 5
 AMBIGUOUS_BELOW = 0.7
+#: A text of so many words that fits its nearest codeword less than this is in none of the
+#: learned languages. 1 is the fit of the training texts; other languages stay near 0.1.
+LONG_WORDS = 50
+LEAST_FIT = 0.3
 UNKNOWN = "und"
 
 _FOLD = np.full(256, 0x20, dtype=np.uint8)
@@ -96,17 +100,24 @@ class Codebook:
         self.weights = np.log((ones + 1e-9) / (zeros + 1e-9)).T.astype(np.float32)
         self.weights[0] = 0
         # How far each classifier pulls a text of each language the right way.
-        pull = np.maximum(self.code * (shares @ self.weights), 1e-6)
-        self.trust = pull / pull.sum(axis=1, keepdims=True)
+        self.pull = np.maximum(self.code * (shares @ self.weights), 1e-6)
+        self.trust = self.pull / self.pull.sum(axis=1, keepdims=True)
 
-    def evidence(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Summed weight of each text's n-grams for each bit."""
-        total = np.zeros((len(bounds) - 1, self.code.shape[1]))
+    def evidence(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Summed weight of each text's n-grams for each bit, and the number of n-grams."""
+        total, n = np.zeros((len(bounds) - 1, self.code.shape[1])), np.zeros(len(bounds) - 1)
         filled = np.flatnonzero(np.diff(bounds))
         if len(filled):
-            total[filled] = np.add.reduceat(self.weights[_ngrams(data, bounds)], bounds[filled])
+            ngrams = _ngrams(data, bounds)
+            total[filled] = np.add.reduceat(self.weights[ngrams], bounds[filled])
+            n[filled] = np.add.reduceat((ngrams > 0).astype(np.int64), bounds[filled])
         # N-grams overlap, so their evidence isn't independent.
-        return total / NGRAM_BYTES
+        return total / NGRAM_BYTES, n
+
+    def fit(self, evidence: np.ndarray, n: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """How far n-grams pull towards the best codeword, compared with training texts."""
+        agreement = (self.code[best] * evidence * self.trust[best]).sum(axis=1) * NGRAM_BYTES
+        return agreement / np.maximum(n, 1) / (self.pull[best] * self.trust[best]).sum(axis=1)
 
     def decode(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the best language and its share of the fit."""
@@ -132,11 +143,13 @@ def train(docs: DataFrame) -> Codebook | None:
 
 
 def predict(docs: DataFrame, model: Codebook | None) -> DataFrame:
-    """Language of each whole text: ``doc_id, held_out, lang_pred, score, ambiguous``.
+    """Language of each whole text: ``doc_id, held_out, lang_pred, score, ambiguous, rejected``.
 
     ``score`` is the share of the fit that the best language has. A text that is
     null or has no letter is ``und`` with score 0, as is every text when no
-    training text was given. ``held_out`` is passed through.
+    training text was given. ``rejected`` marks texts without letters and long texts
+    that fit none of the learned languages. ``held_out`` is passed through. Repeated
+    rows are labelled alike, and an empty table gives an empty result.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -147,18 +160,23 @@ def predict(docs: DataFrame, model: Codebook | None) -> DataFrame:
             for i in np.flatnonzero(~lettered & (words.counts > 0)):
                 lettered[i] = any(c.isalpha() for c in piece["text"][int(i)].as_py())
             names, score = np.full(len(lettered), UNKNOWN, dtype=object), np.zeros(len(lettered))
+            rejected = ~lettered
             if model:
-                best, score = model.decode(model.evidence(words.data, words.bounds))
+                evidence, n = model.evidence(words.data, words.bounds)
+                best, score = model.decode(evidence)
+                if len(model.languages) > 1:
+                    rejected |= (words.counts >= LONG_WORDS) & (model.fit(evidence, n, best) < LEAST_FIT)
                 names = np.where(lettered, np.array(model.languages, dtype=object)[best], UNKNOWN)
                 score = np.where(lettered, score, 0.0)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": piece["doc_id"], "held_out": piece["held_out"],
                 "lang_pred": pa.array(names, pa.string()), "score": score,
-                "ambiguous": score < AMBIGUOUS_BELOW})
+                "ambiguous": score < AMBIGUOUS_BELOW, "rejected": rejected})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "held_out", "text").mapInArrow(
-        label, f"doc_id {kind}, held_out boolean, lang_pred string, score double, ambiguous boolean")
+        label, f"doc_id {kind}, held_out boolean, lang_pred string, score double, "
+               "ambiguous boolean, rejected boolean")
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -173,12 +191,16 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """Documents whose language is known, columns unchanged.
+    """Documents whose text is in a learned language, columns unchanged.
 
-    Texts without letters go. Short texts that fit several languages stay.
+    Texts without letters go, and long texts that fit no learned language. Short texts
+    stay, as do all texts with letters when no training text has a language.
     """
-    found = identify_languages(docs).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return docs.join(found.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    marked = docs.select(key.alias("doc_id"), "text", "lang", (fold(docs["doc_id"], 3) == 1).alias("held_out"))
+    found = predict(marked, train(marked.where(~F.col("held_out")))).where("rejected")
+    rejected = found.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(rejected, key == F.col("_key"), "left_anti").select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
