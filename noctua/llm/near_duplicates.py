@@ -207,7 +207,9 @@ def class_links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                        .dropDuplicates(["doc_id"])
                        .mapInArrow(_sets, "doc_id long, shingles array<long>"))
     classes = classes.join(partners, "doc_id", "left_semi")
-    postings = materialize(postings.join(_reach(sets, percent), "doc_id"))
+    # A set that can't reach even its smallest possible partner has none.
+    reach = _reach(sets, percent).where(F.col("reach") * 100 >= F.col("size") * percent)
+    postings = materialize(postings.join(reach, "doc_id"))
     links = materialize(_similar(_typical_pairs(postings), classes, sets, percent))
     lists = materialize(_open_lists(postings, links)).join(_briefs(sets), "doc_id")
     rest = _remaining_pairs(lists, percent)
