@@ -27,6 +27,9 @@ from noctua.sources.tables import materialize
 LEAST_DOCUMENTS = 3
 #: Most terms reported for each source.
 TOP_TERMS = 200
+#: Up to so many sources, their sizes go to every worker (about 10 MB). Then the terms
+#: of a large source stay spread over many tasks.
+BROADCAST_SOURCES = 100_000
 #: Rows of term counts that are compared at once in one task.
 SLICE_ROWS = 500_000
 #: Cells of the table of shares that a task works on at a time.
@@ -173,7 +176,8 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
     sources = materialize(docs.select("lang", "source").distinct()
                           .join(sizes, ["lang", "source"], "left").join(languages, "lang", "left")
                           .fillna(0, ["size", "n_terms", "size_lang"]))
-    shares = (terms.join(sources, ["lang", "source"])
+    known = F.broadcast(sources) if sources.count() <= BROADCAST_SOURCES else sources
+    shares = (terms.join(known, ["lang", "source"])
               .select("lang", "source", "term", _share("n", "size").alias("p"),
                       _share("n_lang", "size_lang").alias("q")))
     slices = terms.count() // SLICE_ROWS + 1
