@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from noctua.llm import (decontamination, html_text, language, mixing, near_duplicates,
                         quality_model, repeated_passages, suffix_duplicates)
@@ -111,6 +112,38 @@ def test_a_small_source_stops_at_three_times_its_size(spark):
     assert {r["doc_id"]: r["taken"] for r in mixing.mixture(docs).collect()} == {1: 70, 2: 30}
 
 
+def test_stretches_of_the_mix_have_the_target_shares(spark):
+    docs = spark.createDataFrame([(i, f"w{i} " * 400, "ab"[i % 4 == 0]) for i in range(400)],
+                                 "doc_id long, text string, source string")
+    mixed = mixing.mix_documents(docs).orderBy("slot").collect()
+    whole = sum(r["taken"] for r in mixed if r["source"] == "b") / sum(r["taken"] for r in mixed)
+    for at in range(0, len(mixed) - 100, 50):
+        part = mixed[at:at + 100]
+        share = sum(r["taken"] for r in part if r["source"] == "b") / sum(r["taken"] for r in part)
+        assert share == pytest.approx(whole, abs=0.08)
+
+
+def test_mixing_keeps_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "a b c", "x"), (None, "d e", "x"), (1, "f", None)],
+                                 "doc_id long, text string, source string")
+    mixed = mixing.mix_documents(docs).collect()
+    # Half of all words each: three of the first source's five, and the only one of the other thrice.
+    assert sorted((r["source"] or "", r["taken"]) for r in mixed if r["doc_id"] == 1) == [("", 1)] * 3
+    assert sum(r["taken"] for r in mixed if r["doc_id"] is None) == 3
+
+
+def test_language_filter(spark, mid_root):
+    docs = spark.read.parquet(f"{mid_root}/documents.parquet")
+    assert language.drop_unidentified(docs).count() > 0.995 * docs.count()
+    known, other = docs.where("lang != 'de'"), docs.where("lang = 'de' AND length(text) > 600")
+    kept = language.drop_unidentified(known.unionByName(other.withColumn("lang", F.lit(None).cast("string"))))
+    assert kept.where("lang IS NULL").count() < 0.02 * other.count()
+    assert kept.where("lang IS NOT NULL").count() > 0.99 * known.where("lang IS NOT NULL").count()
+    unlabelled = spark.createDataFrame([(1, "some text", None), (2, "?!", None)],
+                                       "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in language.drop_unidentified(unlabelled).collect()] == [1]
+
+
 def test_held_out_accuracy(spark, mid_root):
     truth = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{mid_root}/documents.parquet").collect()}
     held = [r for r in language.document_languages(spark, mid_root).collect() if r["held_out"]]
@@ -135,6 +168,17 @@ def test_layout_names_around_an_article(spark, page):
     assert "Another story" not in text and "Aside" not in text
 
 
+@pytest.mark.parametrize("page", [
+    "<form id='page'><nav>Menu</nav><article>{}</article></form>",
+    "<form id='page'><div class='header'>Site</div><h1>Title</h1>{}</form>",
+    "<div class='search-results-page'>{}</div><div class='sidebar'>Aside</div>"])
+def test_an_article_inside_a_form_or_an_oddly_named_wrapper(spark, page):
+    page = page.format(f"<p>{'Some words of the article. ' * 12}<p>{'More of its words. ' * 12}")
+    text = html_text.main_text(page + "<form class=login>Name</form>", html_text.train_tree(spark))
+    assert "Some words of the article." in text and "More of its words." in text
+    assert not any(word in text for word in ("Menu", "Aside", "Name"))
+
+
 def test_article_text(spark):
     page = ("<header><a href=/>Home</a></header><div class='cookie-notice'>We use cookies</div><main>"
             "<h1>Big <b>news</b></h1><p>One&nbsp;two.<p title='a > b'>Caf&eacute; 3 < 4"
