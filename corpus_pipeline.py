@@ -5,8 +5,6 @@ Each stage works on all documents that the stage before it kept.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from noctua.llm.mixing import mix_documents
 from noctua.llm.near_duplicates import drop_near_duplicates
 from noctua.llm.suffix_duplicates import drop_copied_passages
 from noctua.sources.landing import read_table
-from noctua.sources.tables import checkpoint_root
+from noctua.sources.tables import checkpoint_root, new_folder, remove_folder
 
 #: Documents that share this percentage of their shingles count as near duplicates.
 SIMILAR_PERCENT = 80
@@ -68,11 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder.
 
     Each stage is written as Parquet to a new folder of the cluster's shared
-    checkpoint folder and read again, so a lost executor never repeats it.
+    checkpoint folder and read again, so a lost executor never repeats it. The folder
+    of a stage goes once the next stage is complete; that of the last one stays.
     """
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = read_table(spark, sf_dir, "documents")
+    docs, before = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        folder = new_folder(f"{checkpoint_root(spark)}/corpus-{name}")
+        stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
+        if before:
+            remove_folder(spark, before)
+        before = folder
     return docs
