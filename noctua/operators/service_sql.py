@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) of the service reports, over the landing and send log tables."""
 
-from noctua.operators.medallion_sql import GOLD_CTE
+from noctua.operators.medallion_sql import BRONZE_SQL, GOLD_CTE
 from noctua.operators.notify_sql import QUEUE_CTE
 
 RECOMMENDATION_OUTCOMES_SQL = GOLD_CTE + """
@@ -90,3 +90,22 @@ SELECT ticket, cable_padre, hora_caida, nodos_sector_en_bateria, nodes,
       THEN 'ESPERAR_AUTORRESTABLECIMIENTO' ELSE 'DESPACHAR_CUADRILLA' END
 FROM counted
 """
+
+SIMILAR_INCIDENTS_SQL = f"""WITH bronze AS ({BRONZE_SQL}), tickets AS (
+  SELECT ticket, ticket IN (SELECT ticket FROM ticket_landing
+      WHERE ticket IS NOT NULL AND hora_restablecimiento <> '') AS ended, max(hora_restablecimiento) AS cierre,
+    list_sort(coalesce(list(DISTINCT solucion_aplicada) FILTER (WHERE solucion_aplicada IS NOT NULL), []))
+      AS soluciones,
+    list_distinct(flatten(list(regexp_extract_all(lower(concat_ws(' ', tecnologia, descripcion, avances)),
+      '\\p{{L}}+')))) AS words
+  FROM bronze WHERE ticket IS NOT NULL GROUP BY ticket
+), pairs AS (
+  SELECT o.ticket, c.ticket AS similar_ticket, c.cierre, c.soluciones,
+    len(list_intersect(o.words, c.words)) AS shared, len(o.words) + len(c.words) AS both_sizes
+  FROM tickets o, tickets c WHERE NOT o.ended AND c.ended AND len(c.soluciones) > 0
+)
+SELECT ticket, CAST(row_number() OVER (PARTITION BY ticket ORDER BY shared / (both_sizes - shared) DESC,
+    cierre DESC NULLS LAST, similar_ticket) AS INTEGER) AS rango,
+  similar_ticket, shared / (both_sizes - shared) AS similitud, cierre, soluciones
+FROM pairs WHERE shared > 0 QUALIFY rango <= 3
+"""

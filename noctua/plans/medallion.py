@@ -17,14 +17,19 @@ def bronze_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) ->
     return cast_bronze(read_ticket_landing(spark, root), cfg.strict_bronze)
 
 
-def open_bronze(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
-    """Bronze rows of open tickets: those without an end on any line of the export.
+def ended_bronze(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Bronze rows with ``_closed``: whether the line of the export has an end.
 
     The landing text decides, as a closed ticket may have an end that can't be read.
     """
     landing = read_ticket_landing(spark, root)
     closed = F.coalesce(F.col("hora_restablecimiento") != "", F.lit(False))
-    bronze = cast_bronze(landing.withColumn("_closed", closed), cfg.strict_bronze, ("_closed",))
+    return cast_bronze(landing.withColumn("_closed", closed), cfg.strict_bronze, ("_closed",))
+
+
+def open_bronze(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """Bronze rows of open tickets: those without an end on any line of the export."""
+    bronze = ended_bronze(spark, root, cfg)
     ended = bronze.where("_closed AND ticket IS NOT NULL").select("ticket").distinct()
     return bronze.where("NOT _closed AND ticket IS NOT NULL").join(ended, "ticket", "left_anti").drop("_closed")
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from noctua.config import DEFAULT, NocConfig
-from noctua.operators import drift, outages, service
+from noctua.operators import drift, outages, service, similar
 from noctua.operators.notify import notification_rows
-from noctua.plans.medallion import bronze_tickets, gold_tickets, open_bronze, silver_tickets
+from noctua.plans.medallion import (bronze_tickets, ended_bronze, gold_tickets, open_bronze,
+                                     silver_tickets)
 from noctua.plans.notifications import given_audit
 
 
@@ -62,3 +63,8 @@ def sector_battery_nodes(spark: SparkSession, root: str, cfg: NocConfig = DEFAUL
 def brief_open_tickets(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
     """Briefing for every ticket without an end on any line of the export."""
     return service.brief_open_tickets(open_bronze(spark, root, cfg), silver_tickets(spark, root, cfg), cfg)
+
+
+def similar_incidents(spark: SparkSession, root: str, cfg: NocConfig = DEFAULT) -> DataFrame:
+    """The three closed tickets most like each open one, with the fixes applied to them."""
+    return similar.similar_incidents(ended_bronze(spark, root, cfg), "_closed")

@@ -5,10 +5,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from noctua.operators import outages, service_sql
+from noctua.operators import outages, service_sql, similar
 from noctua.plans import dashboard, medallion
 from noctua.plans import service as jobs
-from tests.conftest import assert_same_rows, normalise
+from tests.conftest import assert_same_rows, data_root, normalise
 
 CASES = [
     (jobs.recommendation_outcomes, service_sql.RECOMMENDATION_OUTCOMES_SQL),
@@ -53,6 +53,35 @@ def test_open_ticket_briefings(spark, mid_root):
         assert brief["soluciones_previas"] == [r["solucion_aplicada"] for r in fixes[:3]]
 
 
+@pytest.mark.parametrize("scale,block", [("sf0.01", 5000), ("odd", 70), ("sf0.001", 9)])
+def test_similar_incidents(spark, monkeypatch, scale, block):
+    monkeypatch.setattr(similar, "BLOCK_SETS", block)
+    root = data_root(scale)
+    lists = lambda column: F.array_join(column, "|")
+    found = jobs.similar_incidents(spark, root).withColumn("soluciones", lists("soluciones"))
+    sql = service_sql.SIMILAR_INCIDENTS_SQL.replace("cierre, soluciones\nFROM pairs",
+                                                    "cierre, array_to_string(soluciones, '|')\nFROM pairs")
+    assert found.count() > 0
+    assert_same_rows(found, sql, root)
+
+
+def test_equally_similar_tickets_are_ordered_by_end_then_ticket(spark):
+    at = datetime(2026, 1, 5)
+    rows = [("open", "Sin señal, 3 VECES", None, None, False), ("open", "sin SEÑAL", None, None, False),
+            ("b", "señal sin veces", at, "x", True), ("a", "veces: señal sin", at, "y", True),
+            ("late", "sin señal", datetime(2026, 2, 1), "z", True), ("same", "sin señal veces", None, "z", True),
+            ("unfixed", "sin señal veces", at, None, True), ("other", "senal", at, "x", True),
+            ("alone", "nada", None, None, False), ("mute", "12", None, None, False),
+            ("b", None, datetime(2026, 1, 4), "w", True), (None, "sin señal veces", at, "x", True)]
+    bronze = spark.createDataFrame(rows, "ticket string, avances string, hora_restablecimiento timestamp, "
+                                         "solucion_aplicada string, ended boolean")
+    bronze = bronze.withColumns({c: F.lit(None).cast("string") for c in ("tecnologia", "descripcion")})
+    found = sorted(tuple(r) for r in similar.similar_incidents(bronze, "ended", 4).collect())
+    assert found == [("open", 1, "a", 1.0, at, ["y"]), ("open", 2, "b", 1.0, at, ["w", "x"]),
+                     ("open", 3, "same", 1.0, None, ["z"]),
+                     ("open", 4, "late", 2 / 3, datetime(2026, 2, 1), ["z"])]
+
+
 def test_dashboard_refresh_reads_stored_gold(spark, small_root, monkeypatch):
     medallion.run_medallion(spark, small_root)
 
