@@ -25,6 +25,8 @@ CONTAMINATED_PART = 20
 BROADCAST_WORDS = 500_000
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same words before A-Z are lower-cased.
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def plain_words(text: Column) -> Column:
@@ -104,7 +106,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("item")).alias("items"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     items_found = F.coalesce("items", F.array().cast("array<string>"))
-    return (texts.select("doc_id", "key", F.size("words").cast("long").alias("n_words"))
+    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    return (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), n_words.alias("n_words"))
             .join(hits, "key", "left")
             .select("doc_id", "key", "n_words", n_hit.alias("n_hit"),
                     F.size(items_found).cast("long").alias("n_items"),

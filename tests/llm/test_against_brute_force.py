@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -80,19 +81,26 @@ def test_near_duplicate_groups(docs, texts, percent):
     assert {r["doc_id"]: r["component_id"] for r in got} == group
 
 
-def test_benchmark_windows(spark, docs, texts):
-    items = {"long": " ".join(texts[0].split()[:40]), "short": "be to be", "none": "zzz"}
+def test_benchmark_windows(spark, texts):
+    texts = texts | {200: "Be, TO-be! Été 7\x00x", 201: None, 202: " .,", 203: "Q " * 59 + "be to be"}
+    items = {"long": " ".join(texts[0].split()[:40]), "short": "Be to be", "B": "to be", "none": "zzz", "empty": "?"}
     table = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r["doc_id"]: r for r in decontamination.benchmark_overlap(docs, table).collect()}
+    plain = lambda text: re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
     for i, text in texts.items():
-        words, hit = text.split(), set()
-        for item in (t.split() for t in items.values()):
+        words, hit, found = plain(text), set(), set()
+        for item_id, item in ((k, plain(t)) for k, t in items.items()):
             n = min(13, len(item))
-            windows = {tuple(item[k:k + n]) for k in range(len(item) - n + 1)}
+            windows = {tuple(item[k:k + n]) for k in range(len(item) - n + 1)} if n else set()
             for k in range(len(words) - n + 1):
                 if tuple(words[k:k + n]) in windows:
                     hit.update(range(k, k + n))
-        assert got[i]["n_hit"] == len(hit)
+                    found.add(item_id)
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        assert (got[i]["n_words"], got[i]["n_hit"], got[i]["n_items"], got[i]["items_sha256"],
+                got[i]["contaminated"]) == (len(words), len(hit), len(found), digest,
+                                            bool(hit) and 20 * len(hit) >= len(words)), i
 
 
 def test_mixture_reaches_targets(docs):
