@@ -1,15 +1,17 @@
 """Find benchmark passages in documents.
 
 Every benchmark item is cut into windows of 13 words. A document can hold a
-window only if it holds the window's rarest word, so the windows are joined to
-the documents on that word alone. The place of the word fixes where the window
-would lie in the document; it is compared there, word by word.
+window only if it holds the window's rarest pair of adjacent words. One read of
+the documents keeps the places of such pairs with the words around them. Only
+these places are joined to the windows. The place of the pair fixes where the
+window would lie in the document; it is compared there, word by word.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,11 @@ from noctua.sources.tables import materialize
 WINDOW_WORDS = 13
 #: A document is contaminated from this share of hit words: one in twenty.
 CONTAMINATED_PART = 20
-#: Benchmark words that are sent to every executor at once. A larger benchmark
-#: is matched in several blocks.
-BROADCAST_WORDS = 500_000
+#: Hashes of rarest pairs that are sent to every executor at once, at some 50
+#: bytes each. Neighbouring windows mostly share their rarest pair, so this is
+#: enough for about 30 million benchmark words. Each further such part of a
+#: larger benchmark takes one more read of the documents.
+BROADCAST_PAIRS = 5_000_000
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The same words before A-Z are lower-cased.
@@ -37,34 +41,67 @@ def plain_words(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
+def _pair(words: Column, at: Column) -> Column:
+    """Hash of the word at a position, from 0, and the next one; of a last word alone."""
+    return F.xxhash64(F.get(words, at), F.get(words, at + 1))
+
+
 def item_windows(items: DataFrame) -> DataFrame:
-    """Windows of each item with their rarest word and its place in the window.
+    """Windows of each item with their rarest pair of words and its place in the window.
 
-    An item shorter than a window is one window. A word is the rarer the less
-    often the benchmark uses it; among equals the longer word is taken as rarer,
-    as frequent words are short. Any choice finds the same windows. A rare word
+    An item shorter than a window is one window. A pair is the rarer the less
+    often the benchmark uses it; among equals the longer pair is taken as rarer,
+    as frequent words are short. Any choice finds the same windows. A rare pair
     only leaves fewer places to compare.
     """
-    rarity = items.select(F.explode("item_words").alias("word")).groupBy("word").count()
-    size = F.least(F.size("item_words"), F.lit(WINDOW_WORDS))
-    windows = (items.withColumn("from", F.explode(F.sequence(
-                   F.lit(1), F.size("item_words") - size + 1)))
-               .select("item", F.slice("item_words", F.col("from"), size).alias("window"))
-               .distinct())
-    rarest = F.min(F.struct("count", -F.length("word"), "word", "place"))
-    return (windows.select("item", "window", F.posexplode("window").alias("place", "word"))
-            .join(rarity, "word").groupBy("item", "window").agg(rarest.alias("rarest"))
-            .select("item", "window", "rarest.word", "rarest.place"))
+    n_words, words = F.size("item_words"), F.col("item_words")
+    keyed = items.withColumn("item_key", F.xxhash64("item", "item_words"))
+    at = F.col("at")
+    pairs = (keyed.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(n_words - 2, F.lit(0)))))
+             .select("item_key", "at", _pair(words, at).alias("pair"),
+                     F.length(F.concat_ws("", F.get(words, at), F.get(words, at + 1))).alias("length")))
+    rank = F.struct("count", -F.col("length"), "pair", "at")
+    ranks = (pairs.join(pairs.groupBy("pair").count(), "pair").groupBy("item_key")
+             .agg(F.sort_array(F.collect_list(F.struct("at", rank.alias("rank"))))["rank"].alias("ranks")))
+    size = F.least(n_words, F.lit(WINDOW_WORDS))
+    begin = F.col("from")
+    return (keyed.join(ranks, "item_key")
+            .withColumn("from", F.explode(F.sequence(F.lit(1), n_words - size + 1)))
+            .select("item", F.slice(words, begin, size).alias("window"),
+                    F.array_min(F.slice("ranks", begin, F.greatest(size - 1, F.lit(1)))).alias("rarest"),
+                    "from")
+            .select("item", "window", "rarest.pair", (F.col("rarest.at") - begin + 1).alias("place"))
+            .distinct())
+
+
+def _places(texts: DataFrame, pairs: DataFrame, lone_words: bool) -> DataFrame:
+    """Places of the given pairs in the texts, with the words that a window there can cover.
+
+    With ``lone_words``, every word is also looked up by itself, for items of one word.
+    """
+    at, words = F.col("at"), F.col("words")
+    pair = F.xxhash64("word", F.get(words, at + 1))
+    found = texts.select("key", "words", F.posexplode("words").alias("at", "word"))
+    found = found.select("key", "words", "at", F.explode(F.array_distinct(F.array(pair, F.xxhash64("word"))))
+                         .alias("pair")) if lone_words else found.select("key", "words", "at", pair.alias("pair"))
+    first = F.greatest(at - (WINDOW_WORDS - 2), F.lit(0))
+    return (found.join(F.broadcast(pairs), "pair", "left_semi")
+            .select("key", "pair", "at", first.alias("first"),
+                    F.slice(words, first + 1, at - first + WINDOW_WORDS).alias("around")))
 
 
 def window_matches(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """Where windows occur: rows of (key, begin, end, item)."""
-    begin = F.col("at") - F.col("place")
-    size = F.size("window")
-    return (texts.select("key", "words", F.posexplode("words").alias("at", "word"))
-            .join(F.broadcast(windows), "word")
-            .where((begin >= 0) & (begin + size <= F.size("words")))
-            .where(F.slice("words", begin + 1, size) == F.col("window"))
+    pairs = windows.select("pair").distinct()
+    n_pairs, shortest = windows.agg(F.count_distinct("pair"), F.min(F.size("window"))).first()
+    blocks = max(1, math.ceil(n_pairs / BROADCAST_PAIRS))
+    places = reduce(DataFrame.unionByName, [
+        _places(texts, pairs.where(F.pmod("pair", F.lit(blocks)) == block), shortest == 1)
+        for block in range(blocks)])
+    begin, size = F.col("at") - F.col("place"), F.size("window")
+    inside = F.greatest(begin - F.col("first"), F.lit(0))
+    return (places.join(windows, "pair")
+            .where((begin >= 0) & (F.slice("around", inside + 1, size) == F.col("window")))
             .select("key", begin.alias("begin"), (begin + size).alias("end"), "item"))
 
 
@@ -93,14 +130,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
         plain_words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
         .distinct())
-    size = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
-    blocks = max(1, math.ceil(size / BROADCAST_WORDS))
-    found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item", "item_words"), F.lit(blocks)) == block)
-        windows = materialize(item_windows(part))
-        matches = window_matches(texts, windows)
-        found = matches if found is None else found.unionByName(matches)
+    found = window_matches(texts, materialize(item_windows(items)))
     hits = found.groupBy("key").agg(
         _covered(F.sort_array(F.collect_set(F.struct("begin", "end")))).alias("n_hit"),
         F.sort_array(F.collect_set("item")).alias("items"))

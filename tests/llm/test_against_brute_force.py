@@ -81,9 +81,12 @@ def test_near_duplicate_groups(docs, texts, percent):
     assert {r["doc_id"]: r["component_id"] for r in got} == group
 
 
-def test_benchmark_windows(spark, texts):
+@pytest.mark.parametrize("lone_word, broadcast_pairs", [("zzz", 5_000_000), ("be", 5_000_000), (None, 7)])
+def test_benchmark_windows(spark, texts, monkeypatch, lone_word, broadcast_pairs):
+    monkeypatch.setattr(decontamination, "BROADCAST_PAIRS", broadcast_pairs)
     texts = texts | {200: "Be, TO-be! Été 7\x00x", 201: None, 202: " .,", 203: "Q " * 59 + "be to be"}
-    items = {"long": " ".join(texts[0].split()[:40]), "short": "Be to be", "B": "to be", "none": "zzz", "empty": "?"}
+    items = {"long": " ".join(texts[0].split()[:40]), "short": "Be to be", "B": "to be", "one": lone_word, "empty": "?",
+             "repeats": "to be " * 12, "other": " ".join(texts[7].split()[-30:])}
     table = spark.createDataFrame(list(items.items()), "item_id string, text string")
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r["doc_id"]: r for r in decontamination.benchmark_overlap(docs, table).collect()}
