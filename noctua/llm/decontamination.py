@@ -78,16 +78,19 @@ def _places(texts: DataFrame, pairs: DataFrame, lone_words: bool) -> DataFrame:
     """Places of the given pairs in the texts, with the words that a window there can cover.
 
     With ``lone_words``, every word is also looked up by itself, for items of one word.
+    The outer explode and the default for missing words keep Spark from adding null checks
+    that would split every text twice and copy the words around every place.
     """
     at, words = F.col("at"), F.col("words")
     pair = F.xxhash64("word", F.get(words, at + 1))
-    found = texts.select("key", "words", F.posexplode("words").alias("at", "word"))
+    found = texts.select("key", "words", F.posexplode_outer("words").alias("at", "word"))
     found = found.select("key", "words", "at", F.explode(F.array_distinct(F.array(pair, F.xxhash64("word"))))
                          .alias("pair")) if lone_words else found.select("key", "words", "at", pair.alias("pair"))
     first = F.greatest(at - (WINDOW_WORDS - 2), F.lit(0))
     return (found.join(F.broadcast(pairs), "pair", "left_semi")
             .select("key", "pair", "at", first.alias("first"),
-                    F.slice(words, first + 1, at - first + WINDOW_WORDS).alias("around")))
+                    F.coalesce(F.slice(words, first + 1, at - first + WINDOW_WORDS),
+                               F.array().cast("array<string>")).alias("around")))
 
 
 def window_matches(texts: DataFrame, windows: DataFrame) -> DataFrame:
@@ -95,9 +98,9 @@ def window_matches(texts: DataFrame, windows: DataFrame) -> DataFrame:
     pairs = windows.select("pair").distinct()
     n_pairs, shortest = windows.agg(F.count_distinct("pair"), F.min(F.size("window"))).first()
     blocks = max(1, math.ceil(n_pairs / BROADCAST_PAIRS))
-    places = reduce(DataFrame.unionByName, [
-        _places(texts, pairs.where(F.pmod("pair", F.lit(blocks)) == block), shortest == 1)
-        for block in range(blocks)])
+    parts = [pairs.where(F.pmod("pair", F.lit(blocks)) == block) for block in range(blocks)]
+    places = reduce(DataFrame.unionByName,
+                    [_places(texts, part if blocks > 1 else pairs, shortest == 1) for part in parts])
     begin, size = F.col("at") - F.col("place"), F.size("window")
     inside = F.greatest(begin - F.col("first"), F.lit(0))
     return (places.join(windows, "pair")
