@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from noctua.schema import LANDING_NAMES, LANDING_SCHEMA
 
+#: Most rows of one exported CSV file.
+ROWS_PER_FILE = 100_000
+
 
 def table_path(root: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
@@ -50,6 +53,10 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_landing_csv(df: DataFrame, path: str) -> None:
-    """Export ticket rows as a header CSV folder, replacing earlier contents."""
-    (df.select(*LANDING_NAMES).write.mode("overwrite")
+    """Export ticket rows as a header CSV folder, replacing earlier contents.
+
+    Values may span lines, so one task must read a whole file. Files therefore
+    hold at most ``ROWS_PER_FILE`` rows each.
+    """
+    (df.select(*LANDING_NAMES).write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
      .options(**_csv_options()).csv(path))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from noctua.plans.landing import export_landing_csv
 from noctua.schema import LANDING_NAMES
+from noctua.sources import landing
 from noctua.sources.landing import read_landing_csv, read_ticket_landing, write_landing_csv
 from tests.conftest import normalise
 
@@ -41,3 +42,11 @@ def test_awkward_text_survives(spark, scratch):
     assert got["region"] == " CAPITAL"
     assert got["impacto"] in ("", None)
     assert got["olt"] is None
+
+
+def test_csv_files_stay_small(spark, small_root, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_FILE", 100)
+    write_landing_csv(read_ticket_landing(spark, small_root), f"{scratch}/small_files")
+    back = read_landing_csv(spark, f"{scratch}/small_files")
+    sizes = [r["count"] for r in back.groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert max(sizes) == 100 and sum(sizes) == read_ticket_landing(spark, small_root).count()
