@@ -48,9 +48,19 @@ def null_profile(df: DataFrame) -> DataFrame:
     return wide.unpivot([], [*df.columns, "TOTAL"], "columna", "nulos")
 
 
+def _fingerprint(df: DataFrame) -> Column:
+    """SHA-256 of a whole row, equal for rows that a grouping by all columns puts together."""
+    plain = {c: F.col(c) + F.lit(0).cast(kind) if kind in ("double", "float") else F.col(c)  # -0.0 is 0.0
+             for c, kind in df.dtypes}
+    return F.unhex(F.sha2(F.to_json(F.array(*[v.cast("string") for v in plain.values()])), 256))
+
+
 def _ticket_groups(df: DataFrame) -> DataFrame:
-    """Rows per ticket (NULL is one ticket) after collapsing exact repeats."""
-    whole = df.groupBy(*df.columns).agg(_rows().alias("_n"))
+    """Rows per ticket (NULL is one ticket) after collapsing exact repeats.
+
+    Whole rows are told apart by their fingerprints, so tasks need not hold the rows.
+    """
+    whole = df.groupBy("ticket", _fingerprint(df).alias("_row")).agg(_rows().alias("_n"))
     return whole.groupBy("ticket").agg(F.sum("_n").alias("_rows"),
                                        _rows().alias("_distinct_rows"))
 

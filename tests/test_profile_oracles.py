@@ -2,7 +2,7 @@
 
 import pytest
 
-from noctua.operators import profile_sql, reports_sql
+from noctua.operators import profile, profile_sql, reports_sql
 from noctua.plans import profiling, reports
 from tests.conftest import assert_same_rows
 
@@ -97,3 +97,12 @@ def test_daily_fault_trend_matches_reference_sql(spark, mid_root):
     from noctua.plans import dashboard
     assert_same_rows(dashboard.daily_fault_trend(spark, mid_root), kpi_sql.DAILY_FAULT_TREND_SQL,
                      mid_root, ordered=True)
+
+
+def test_repeated_rows_are_counted_without_carrying_them(spark):
+    rows = [("a", 0.0, None, "x"), ("a", -0.0, None, "x"), ("a", 0.0, "null", "x"), ("a", 0.0, "", "x"),
+            (None, float("nan"), "y", None), (None, float("nan"), "y", None), ("b", None, 'x","', "y")]
+    found = profile.duplicate_count(spark.createDataFrame(rows, "ticket string, v double, s string, t string"))
+    assert tuple(found.first()) == (7, 3, 4, 2)
+    keys = [line for line in found._jdf.queryExecution().toString().splitlines() if "hashpartitioning" in line]
+    assert keys and not any(" s#" in line or " t#" in line for line in keys)
