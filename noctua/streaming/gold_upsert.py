@@ -25,6 +25,10 @@ from noctua.sources.tables import path_exists
 from noctua.streaming.source import ORDER_COLUMNS
 
 
+#: Gold rows that a task sorts and writes at a time, about.
+ROWS_PER_TASK = 500_000
+
+
 def sector_bucket(buckets: int) -> Column:
     """Stable bucket of a sector (NULL sectors share one bucket)."""
     return F.pmod(F.xxhash64(F.col("cable_padre")), F.lit(buckets)).cast("int")
@@ -49,7 +53,11 @@ def start_gold_upsert(stream: DataFrame, silver_dir: str, gold_dir: str, checkpo
         history = (spark.read.parquet(silver_dir)
                    .filter(F.col("_bucket").isin(touched) & (F.col("_lote") <= batch_id)))
         gold = build_gold(history.drop("_bucket", "_lote"), cfg)
+        # Stored silver is so compact that one file split may hold many millions of rows.
+        parts = history.count() // ROWS_PER_TASK + 1
+        deal = F.pmod(F.xxhash64("ticket"), F.lit(parts))
         (gold.select("*", sector_bucket(buckets).alias("_bucket"))
+         .repartition(max(parts, spark.sparkContext.defaultParallelism), "_bucket", deal)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(gold_dir))
 

@@ -6,6 +6,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from noctua.operators import medallion_sql
 from noctua.operators.medallion import build_gold, build_silver, cast_bronze
@@ -124,3 +125,12 @@ def test_stream_reads_a_folder_of_files(spark, small_root, scratch):
         f"{folder}/ticket_landing.parquet")
     gold = streams.stream_gold_upsert(spark, folder)
     assert gold.count() == medallion.gold_tickets(spark, small_root).count()
+
+
+def test_gold_of_a_large_sector_is_written_by_several_tasks(spark, small_root, scratch, monkeypatch):
+    monkeypatch.setattr(gold_upsert, "ROWS_PER_TASK", 100)
+    out = os.path.join(scratch, "one_bucket")
+    stream = landing_stream(spark, small_root, pattern="ticket_landing.parquet")
+    gold_upsert.start_gold_upsert(stream, f"{out}/silver", f"{out}/gold", f"{out}/ckpt", buckets=1).awaitTermination()
+    sizes = [r["count"] for r in spark.read.parquet(f"{out}/gold").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == medallion.gold_tickets(spark, small_root).count() and len(sizes) > 4
