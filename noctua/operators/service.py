@@ -14,6 +14,7 @@ from noctua.operators.notify import REASON_SEPARATOR, SENT_STATUSES, notificatio
 from noctua.operators.ordering import asof_sums
 from noctua.operators.profile import broken_rules
 from noctua.schema import WAIT
+from noctua.sources.tables import materialize
 
 SELF_RECOVERED = "AUTORRESTABLECIMIENTO"
 OUTCOMES = [SELF_RECOVERED, "CUADRILLA", "TECNICO_URGENTE"]
@@ -148,7 +149,8 @@ def brief_open_tickets(open_rows: DataFrame, silver: DataFrame, cfg: NocConfig =
     """
     columns = silver_columns(cfg)
     derived = {c: columns[c] for c in ("impacto", "urgencia", "flag_en_bateria")}
-    rows = (open_rows.withColumns(derived)
+    rows = materialize(
+        open_rows.withColumns(derived)
             .withColumn("accion_recomendada", recommend_action(cfg.wait_min_sector_nodes))
             .select("ticket", "region", "cable_padre", "hora_caida", "accion_recomendada",
                     rule_conditions(cfg.wait_min_sector_nodes).alias("justificacion"),

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from noctua.operators import outages, service_sql, similar
+from noctua.operators import history, outages, service_sql, similar
 from noctua.plans import dashboard, medallion
 from noctua.plans import service as jobs
 from tests.conftest import assert_same_rows, data_root, normalise
@@ -96,3 +96,16 @@ def test_dashboard_refresh_reads_stored_gold(spark, small_root, monkeypatch):
               for r in dashboard.customers_by_region(spark, small_root).collect()}
     assert {r[1]: r[4] for r in first
             if r[0] == "customers_by_region" and r[3] == "n_tickets"} == single
+
+
+def test_briefing_only_stores_fixes_of_sectors_asked_about(spark, monkeypatch):
+    at = [datetime(2026, 1, day) for day in range(1, 5)]
+    silver = spark.createDataFrame(
+        [("a", "S1", at[0], at[1], "x"), ("b", "S2", at[0], at[1], "y"), ("c", None, at[0], at[1], "z")],
+        "ticket string, cable_padre string, hora_caida timestamp, hora_restablecimiento timestamp, "
+        "solucion_aplicada string")
+    asked = silver.where("ticket = 'b'").withColumn("ticket", F.lit("open")).withColumn("hora_caida", F.lit(at[3]))
+    stored = []
+    monkeypatch.setattr(history, "materialize", lambda df: stored.append(df.count()) or df)
+    assert [r["previo_ticket"] for r in history.earlier_fixes(asked, silver).collect()] == ["b"]
+    assert stored == [1]
