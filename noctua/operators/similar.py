@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from noctua.sources.tables import materialize
 
-#: Word sets of one side that a task compares with as many of the other.
-BLOCK_SETS = 5_000
+#: Most word sets of one side that a task compares with as many of the other.
+BLOCK_SETS = 50_000
+#: Blocks of one side that keep a cluster busy; more are made only if these would be too large.
+USUAL_BLOCKS = 48
 _TEXTS = ("tecnologia", "descripcion", "avances")
 _MATCH = pa.schema([("open_id", pa.int64()), ("set_id", pa.int64()), ("similitud", pa.float64())])
 
@@ -24,15 +26,22 @@ def ticket_words(bronze: DataFrame, closed: str) -> DataFrame:
     Words are runs of letters, in lower case. The flag column ``closed`` is true for a
     ticket with any row for which it is true. A ticket without words gets an empty list.
     """
-    words = F.array_distinct(F.regexp_extract_all(
-        F.lower(F.concat_ws(" ", *_TEXTS)), F.lit(r"\p{L}+"), 0))
+    words = F.array_sort(F.array_distinct(F.regexp_extract_all(
+        F.lower(F.concat_ws(" ", *_TEXTS)), F.lit(r"\p{L}+"), 0)))
     return (bronze.where(F.col("ticket").isNotNull())
-            .select("ticket", closed, "hora_restablecimiento", "solucion_aplicada",
-                    F.explode_outer(words).alias("word"))
+            .select("ticket", closed, "hora_restablecimiento", "solucion_aplicada", words.alias("words"))
             .groupBy("ticket")
             .agg(F.bool_or(closed).alias(closed), F.max("hora_restablecimiento").alias("cierre"),
                  F.sort_array(F.collect_set("solucion_aplicada")).alias("soluciones"),
-                 F.sort_array(F.collect_set("word")).alias("words")))
+                 F.sort_array(F.array_distinct(F.flatten(F.collect_set("words")))).alias("words")))
+
+
+def _blocks(sets: int) -> int:
+    """Blocks for so many word sets: of 5,000 sets at first, of ``BLOCK_SETS`` if they are many.
+
+    Each block is sent to all blocks of the other side, so few blocks mean little traffic.
+    """
+    return max(1, min(math.ceil(sets / 5_000), USUAL_BLOCKS), math.ceil(sets / BLOCK_SETS))
 
 
 def closest_sets(asked: pa.Table, known: pa.Table, k: int) -> pa.Table:
@@ -87,8 +96,8 @@ def similar_incidents(bronze: DataFrame, closed: str, k: int = 3) -> DataFrame:
     equal = asked.join(full, "words").select("open_id", "set_id", F.lit(1.0).alias("similitud"))
     rest = materialize(asked.join(full, "words", "left_anti").select("open_id", "words"))
 
-    parts = max(1, math.ceil(sets.count() / BLOCK_SETS))
-    blocks = max(1, math.ceil(rest.count() / BLOCK_SETS))
+    parts = _blocks(sets.count())
+    blocks = math.ceil(max(1, rest.count()) / BLOCK_SETS)
     part, block = (F.pmod(F.xxhash64("words"), F.lit(n)) for n in (parts, blocks))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     left = rest.select("open_id", "words", block.alias("block"), every(parts).alias("part"))

@@ -109,3 +109,7 @@ def test_briefing_only_stores_fixes_of_sectors_asked_about(spark, monkeypatch):
     monkeypatch.setattr(history, "materialize", lambda df: stored.append(df.count()) or df)
     assert [r["previo_ticket"] for r in history.earlier_fixes(asked, silver).collect()] == ["b"]
     assert stored == [1]
+
+
+def test_word_sets_are_sent_to_few_blocks():
+    assert [similar._blocks(n) for n in (0, 5_000, 5_001, 1_000_000, 12_000_000)] == [1, 1, 2, 48, 240]
