@@ -147,3 +147,29 @@ def test_backtest_ignores_later_outages(spark, small_root, scratch, cfg):
     assert sorted(whole) == [2, 3, 4, 5] and sorted(early) == [2, 3]
     assert early[2] == whole[2] and whole[5]["recall_despachar"] > 0.9
     assert whole[5]["n_entrenamiento"] > whole[3]["n_entrenamiento"] > 0
+
+
+def test_evaluation_predicts_each_row_once(spark):
+    asked = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def guess(real):
+        asked.add(1)
+        return real
+
+    rows = spark.range(50).select(F.when(F.col("id") < 20, "a").otherwise("b").alias(ml.LABEL))
+    found = ml.model_metrics(rows.withColumn("accion_predicha", guess(ml.LABEL))).first()
+    assert (found["n"], found["accuracy"], asked.value) == (50, 1.0, 50)
+
+
+def test_training_reads_its_rows_once(spark, small_root):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(ticket):
+        read.add(1)
+        return ticket
+
+    gold = ml.feature_matrix(gold_tickets(spark, small_root))
+    model._fit(gold.withColumn("ticket", seen("ticket")), 2, 2, 42)
+    assert read.value == gold.count()
